@@ -1,0 +1,20 @@
+"""Joins to dimensions, with broadcasts only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mercato.config import BROADCAST_MAX_ROWS
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows, else leave it to the planner.
+
+    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so
+    a dimension far above the bound costs no more than ``max_rows`` rows to
+    test.  Above the bound the join stays a shuffle join, which AQE can still
+    turn into a broadcast or split for skew at run time.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
