@@ -7,6 +7,7 @@ keyword arguments rather than reading globals.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # local folder is the one every task can reach.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="mercato-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared location"
     )
