@@ -36,10 +36,10 @@ def parse_message(value: Column) -> Column:
     """The message as a VARIANT object, or NULL when it is not exactly one JSON object."""
     text = value.cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    first = F.variant_get(wrapped, "$[0]")
+    first = F.variant_get(wrapped, "$[0]", "variant")
     complete = (
         (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-        & F.variant_get(wrapped, "$[2]").isNull()
+        & F.variant_get(wrapped, "$[2]", "variant").isNull()
         & _kind(first).startswith("OBJECT")
     )
     return F.when(F.coalesce(complete, F.lit(False)), first)
@@ -49,7 +49,7 @@ def classify(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``doc`` (the parsed object), ``doc_id`` and ``reason`` (NULL for good messages)."""
     value = F.col(value_col)
     doc = parse_message(value)
-    id_var = F.variant_get(doc, "$._id")
+    id_var = F.variant_get(doc, "$._id", "variant")
     id_is_text = F.coalesce(_kind(id_var) == "STRING", F.lit(False))
     out = df.withColumn("doc", doc).withColumn(
         "doc_id", F.when(id_is_text, F.variant_get(F.col("doc"), "$._id", "string"))
@@ -81,7 +81,7 @@ def _field(v: Column, dtype: T.DataType) -> Column:
             kind.startswith("OBJECT"),
             F.struct(
                 *[
-                    _field(F.variant_get(v, f"$.{f.name}"), f.dataType).alias(f.name)
+                    _field(F.variant_get(v, f"$.{f.name}", "variant"), f.dataType).alias(f.name)
                     for f in dtype.fields
                 ]
             ),
@@ -100,7 +100,7 @@ def _field(v: Column, dtype: T.DataType) -> Column:
 
 def decode_fields(doc: Column, schema: T.StructType) -> list[Column]:
     """One typed column per schema field, read by name from a parsed message."""
-    return [_field(F.variant_get(doc, f"$.{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
+    return [_field(F.variant_get(doc, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in schema.fields]
 
 
 def encode_value(columns: list[str]) -> Column:

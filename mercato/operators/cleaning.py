@@ -218,19 +218,18 @@ def clean_orders(
     return orders.select(*CLEAN_ORDER_COLUMNS)
 
 
-def first_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
+def first_per_key(df: DataFrame, key: str | list[str], order_cols: list[str]) -> DataFrame:
     """Keep, per ``key``, the row with the smallest ``order_cols``.
 
     Implemented as ``min`` over a struct led by the ordering columns: an
     aggregate with map-side partial results, so a key repeated millions of
     times is reduced before the shuffle instead of landing whole in one task.
     """
-    others = [c for c in df.columns if c != key and c not in order_cols]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c not in order_cols]
     packed = F.min(F.struct(*[F.col(c) for c in order_cols + others])).alias("_first")
-    out = df.groupBy(key).agg(packed)
-    return out.select(key, *[F.col(f"_first.{c}").alias(c) for c in order_cols + others]).select(
-        *df.columns
-    )
+    out = df.groupBy(*keys).agg(packed)
+    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order_cols + others]).select(*df.columns)
 
 
 __all__ = [

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato import config as C
-from mercato.functions.messages import classify, decode_fields
+from mercato.functions.messages import classify, decode_fields, parse_message
 from mercato.functions.timeparse import parse_timestamp
 from mercato.operators.cleaning import first_per_key
 from mercato.schemas import ORDERS, TOPIC_LOG, TOPIC_SCHEMAS, TOPICS
@@ -161,17 +161,28 @@ class LandingStore:
             ids = ids.unionAll(self.base[topic].select("_id"))
         return ids
 
+    def all_known_ids(self, spark: SparkSession) -> DataFrame:
+        """``(topic, _id)`` of every record already landed, for all topics."""
+        parts = [self.known_ids(spark, t).select(F.lit(t).alias("topic"), "_id") for t in TOPICS]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionAll(part)
+        return out
+
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
 
-def quarantine_batch(batch: DataFrame, store: LandingStore) -> None:
+def classify_batch(batch: DataFrame) -> DataFrame:
+    """Position, record id, raw value and ``reason`` (NULL for good messages) of every message."""
+    return classify(batch).select("topic", "partition_id", "offset_id", "doc_id", "reason", "msg_value")
+
+
+def quarantine_batch(classified: DataFrame, store: LandingStore) -> None:
     """Append the batch's bad messages to the dead-letter table, once per position."""
-    spark = batch.sparkSession
-    bad = (
-        classify(batch)
-        .filter(F.col("reason").isNotNull())
-        .select("topic", "partition_id", "offset_id", "reason", F.col("msg_value").alias("raw_value"))
+    spark = classified.sparkSession
+    bad = classified.filter(F.col("reason").isNotNull()).select(
+        "topic", "partition_id", "offset_id", "reason", F.col("msg_value").alias("raw_value")
     )
     seen = store.quarantine(spark).select("topic", "partition_id", "offset_id")
     bad.join(seen, ["topic", "partition_id", "offset_id"], "left_anti").write.mode("append").parquet(
@@ -179,37 +190,59 @@ def quarantine_batch(batch: DataFrame, store: LandingStore) -> None:
     )
 
 
-def first_good_records(batch: DataFrame, topic: str) -> DataFrame:
-    """Per ``_id``, the decoded good message of ``topic`` with the lowest position in ``batch``."""
-    schema = TOPIC_SCHEMAS[topic]
-    good = classify(batch.filter(F.col("topic") == topic)).filter(F.col("reason").isNull())
-    records = good.select(
-        *decode_fields(F.col("doc"), schema),
+def first_good_messages(classified: DataFrame) -> DataFrame:
+    """Per ``(topic, _id)``, the good message with the lowest position: ``topic, _id, position, msg_value``."""
+    good = classified.filter(F.col("reason").isNull()).select(
+        "topic",
+        F.col("doc_id").alias("_id"),
         F.col("partition_id").alias("_partition_id"),
         F.col("offset_id").alias("_offset_id"),
+        "msg_value",
+    )
+    return first_per_key(good, ["topic", "_id"], POSITION)
+
+
+def decode_records(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages of one topic decoded into that topic's schema, keeping their position."""
+    doc = parse_message(F.col("msg_value"))
+    return messages.filter(F.col("topic") == topic).select(
+        *decode_fields(doc, TOPIC_SCHEMAS[topic]), *POSITION
     )
-    return first_per_key(records, "_id", POSITION)
+
+
+def first_good_records(batch: DataFrame, topic: str) -> DataFrame:
+    """Per ``_id``, the decoded good message of ``topic`` with the lowest position in ``batch``."""
+    first = first_good_messages(classify_batch(batch.filter(F.col("topic") == topic)))
+    return decode_records(first, topic)
 
 
 def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
-    """Land one micro-batch: dead letters, then each topic's unseen records."""
+    """Land one micro-batch: dead letters, then every topic's unseen records.
+
+    The batch is classified once and reduced to the first message per
+    ``(topic, _id)`` once; a single anti join against every known id leaves
+    the new records, and only those are decoded, topic by topic.
+    """
     spark = batch.sparkSession
-    batch = batch.persist()
+    classified = classify_batch(batch).persist()
+    new = None
     try:
-        quarantine_batch(batch, store)
-        counts = batch.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"))
+        quarantine_batch(classified, store)
+        counts = classified.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"))
         counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{store.batches_path}/batch={batch_id}"
         )
-        for topic in TOPICS:
-            new = first_good_records(batch, topic).join(
-                store.known_ids(spark, topic), "_id", "left_anti"
-            )
-            new.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-                store.path(topic)
-            )
+        new = first_good_messages(classified).join(store.all_known_ids(spark), ["topic", "_id"], "left_anti").persist()
+        # One row per topic at most: which topics have anything to append.
+        present = {r["topic"] for r in new.groupBy("topic").count().collect()}
+        for topic in (t for t in TOPICS if t in present):
+            decode_records(new, topic).withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode(
+                "append"
+            ).parquet(store.path(topic))
     finally:
-        batch.unpersist()
+        if new is not None:
+            new.unpersist()
+        classified.unpersist()
 
 
 def start_landing(
@@ -316,16 +349,20 @@ def orders_batch_to_lake(batch: DataFrame, batch_id: int, lake: OrderLake) -> No
         "year", F.year("order_date")
     ).persist()
     try:
+        # Skipped orders are written first: should ``first`` be recomputed for
+        # the second write, its lake listing is then still the one it was
+        # planned with, and the anti join drops whatever was already written.
         in_range = F.coalesce(F.col("year").between(lake.first_year, lake.last_year), F.lit(False))
-        first.filter(in_range).select(*LAKE_ORDER_SCHEMA.fieldNames()).write.mode("append").partitionBy(
-            "year"
-        ).parquet(lake.orders_path)
         first.filter(~in_range).select(
             "_id",
             F.col("_partition_id").alias("partition_id"),
             F.col("_offset_id").alias("offset_id"),
             F.when(F.col("order_date").isNull(), "bad_date").otherwise("out_of_range").alias("reason"),
         ).write.mode("append").parquet(lake.skipped_path)
+        # One file per year and batch: a micro-batch is bounded by the trigger
+        # size, so gathering each year's rows of it in one task is bounded too.
+        rows = first.filter(in_range).select(*LAKE_ORDER_SCHEMA.fieldNames())
+        rows.repartition("year").write.mode("append").partitionBy("year").parquet(lake.orders_path)
     finally:
         first.unpersist()
 
