@@ -28,7 +28,7 @@ from mercato.operators.quality import duplicate_keys
 from mercato.plans import approximate, messages, reports
 from mercato.plans import warehouse as W
 from mercato.plans.layout import cluster_tables, lookup_column_stats
-from mercato.plans.load import WarehouseLocation, load_warehouse as _load_warehouse
+from mercato.plans.load import WarehouseLocation, load_star_schema, load_warehouse as _load_warehouse
 from mercato.plans.load import new_customers_from_log, new_orders_from_log
 from mercato.sources import lake as L
 from mercato.sources.tables import read_table, row_counts as _row_counts
@@ -151,10 +151,14 @@ def _dims(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], W.War
 
 
 def load_fact_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load the order fact through a full warehouse run; returns the published fact."""
-    lake = scratch_path(spark, "lake")
+    """Load the star schema straight from the landed tables; returns the published fact.
+
+    The fact's rejects are written beside it, and running the load again on
+    the same folder appends nothing.
+    """
+    t = landed(spark, folder, ("customers", "products", "purchases"))
     root = out or scratch_path(spark, "warehouse")
-    _load_warehouse(spark, landed(spark, folder), lake, root).collect()
+    load_star_schema(spark, t["customers"], t["products"], t["purchases"], root).collect()
     return WarehouseLocation(root).read(spark, "fact_orders")
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +25,24 @@ from pyspark.sql import functions as F
 from mercato import config as C
 from mercato.functions.calendar import build_dim_date
 from mercato.operators.keys import append_new_keys
-from mercato.operators.quality import duplicate_keys
+from mercato.operators.quality import duplicate_keys, split_by_rules
 from mercato.plans.messages import first_records
 from mercato.plans.warehouse import (
+    CATEGORY_RULES,
     DIM_CATEGORY_COLUMNS,
     DIM_CUSTOMER_COLUMNS,
     DIM_PRODUCT_COLUMNS,
     FACT_COLUMNS,
+    PRODUCT_RULES,
     Warehouse,
     _accepted_customers,
+    _first_reason,
     customer_candidates,
     fact_candidates,
     first_seen_categories,
     product_candidates,
     split_fact,
 )
-from mercato.operators.quality import split_by_rules
-from mercato.plans.warehouse import CATEGORY_RULES, PRODUCT_RULES, _first_reason
 from mercato.sources.lake import extract_to_lake, read_order_lake
 
 TABLES = ("dim_customers", "dim_products", "dim_categories", "dim_date", "fact_orders")
@@ -114,16 +116,44 @@ def load_warehouse(
     last_year: int = C.LAST_YEAR,
     calendar: tuple[_dt.date, _dt.date] = (C.CALENDAR_START, C.CALENDAR_END),
 ) -> DataFrame:
-    """Run extract and load; returns ``(table_name, n_rows, n_rejected)`` per warehouse table."""
+    """Extract the lake, then load the star schema from it; ``(table_name, n_rows, n_rejected)``."""
     extract_to_lake(spark, tables, lake, first_year, last_year)
     root = lake.rstrip("/")
-    customers = spark.read.parquet(f"{root}/customers")
-    products = spark.read.parquet(f"{root}/products")
-    orders = read_order_lake(spark, lake).drop("year")
+    return load_star_schema(
+        spark,
+        spark.read.parquet(f"{root}/customers"),
+        spark.read.parquet(f"{root}/products"),
+        read_order_lake(spark, lake).drop("year"),
+        warehouse,
+        load_date,
+        strict,
+        first_year,
+        last_year,
+        calendar,
+    )
+
+
+def load_star_schema(
+    spark: SparkSession,
+    customers: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    warehouse: str,
+    load_date: _dt.date = C.DEFAULT_LOAD_DATE,
+    strict: bool = False,
+    first_year: int = C.FIRST_YEAR,
+    last_year: int = C.LAST_YEAR,
+    calendar: tuple[_dt.date, _dt.date] = (C.CALENDAR_START, C.CALENDAR_END),
+) -> DataFrame:
+    """Load the calendar, dimensions and fact into ``warehouse``; ``(table_name, n_rows, n_rejected)``.
+
+    Rejects are written first and counted from the written files; in strict
+    mode any reject stops the run before a table is appended to.
+    """
     loc = WarehouseLocation(warehouse)
     end = F.lit(load_date).cast("date")
 
-    # Candidates and rejects of every table.
+    # Candidates and rejects of every dimension.
     cust_ok, cust_rej = _accepted_customers(customer_candidates(customers))
     prod_ok, prod_rej = split_by_rules(product_candidates(products), PRODUCT_RULES)
     prod_rej = prod_rej.select("product_id", _first_reason(F.col("failed_rules")).alias("reason"))
@@ -146,33 +176,40 @@ def load_warehouse(
         return new[name] if existing[name] is None else existing[name].unionByName(new[name])
 
     dims = Warehouse(full("dim_customers"), full("dim_products"), full("dim_categories"), full("dim_date"), None)
+    # The candidates feed both the accepted rows and the rejects: keep them
+    # (memory, spilling to disk) instead of joining everything twice.
     candidates = fact_candidates(
         orders, products, dims.dim_customers, dims.dim_products, dims.dim_categories, dims.dim_date,
         first_year, last_year,
-    )
-    fact_ok, fact_rej = split_fact(candidates, load_date)
-    fact_ok = fact_ok.dropDuplicates(["order_id"])
-    fact_rej = fact_rej.dropDuplicates(["order_id"])
-    new["fact_orders"] = _new_rows(existing["fact_orders"], fact_ok, "fact_orders", FACT_COLUMNS)
-    rejects = {
-        "dim_customers": cust_rej,
-        "dim_products": prod_rej,
-        "dim_categories": cat_rej,
-        "dim_date": spark.createDataFrame([], "date_key int, reason string"),
-        "fact_orders": fact_rej,
-    }
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact_ok, fact_rej = split_fact(candidates, load_date)
+        rejects = {
+            "dim_customers": cust_rej,
+            "dim_products": prod_rej,
+            "dim_categories": cat_rej,
+            "dim_date": spark.createDataFrame([], "date_key int, reason string"),
+            "fact_orders": fact_rej.dropDuplicates(["order_id"]),
+        }
+        n_rejected = {}
+        for name, df in rejects.items():
+            df.write.mode("overwrite").parquet(loc.rejects(name))
+            n_rejected[name] = spark.read.parquet(loc.rejects(name)).count()
+        if strict and any(n_rejected.values()):
+            bad = {k: v for k, v in n_rejected.items() if v}
+            raise LoadCheckError(f"rejected candidates: {bad}")
+        new["fact_orders"] = _new_rows(
+            existing["fact_orders"], fact_ok.dropDuplicates(["order_id"]), "fact_orders", FACT_COLUMNS
+        )
+    finally:
+        candidates.unpersist()
 
     # Checks before publishing.
     for name in ("dim_customers", "dim_products", "dim_categories", "fact_orders"):
         _check_unique(name, existing[name], new[name])
-    n_rejected = {name: df.count() for name, df in rejects.items()}
-    if strict and any(n_rejected.values()):
-        bad = {k: v for k, v in n_rejected.items() if v}
-        raise LoadCheckError(f"rejected candidates: {bad}")
 
     # Publish: dimensions first, so every fact key already has its row.
     for name in TABLES:
-        rejects[name].write.mode("overwrite").parquet(loc.rejects(name))
         new[name].write.mode("append").parquet(loc.table(name))
 
     counts = [

@@ -147,11 +147,6 @@ class LandingStore:
         ]
         return T.StructType(fields)
 
-    def prepare(self, spark: SparkSession) -> None:
-        for topic in TOPICS:
-            _ensure_table(spark, self.path(topic), self.schema(topic))
-        _ensure_table(spark, self.quarantine_path, QUARANTINE_SCHEMA)
-
     def landed_from_log(self, spark: SparkSession, topic: str) -> DataFrame:
         return _read_or_empty(spark, self.path(topic), self.schema(topic))
 
@@ -253,7 +248,6 @@ def start_landing(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the consumer; with ``available_now`` it drains the log in bounded batches and stops."""
-    store.prepare(spark)
     writer = (
         source.read(spark)
         .writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, store))
