@@ -33,13 +33,21 @@ def assign_dense_keys(
     key_name: str,
     start_after: int | Column = 0,
     key_type: str = "int",
+    distinct: bool = False,
 ) -> DataFrame:
-    """Add ``key_name`` numbering rows ``start_after + 1, + 2, ...`` by ``natural_key`` ascending."""
+    """Add ``key_name`` numbering rows ``start_after + 1, + 2, ...`` by ``natural_key`` ascending.
+
+    With ``distinct``, rows repeating a natural key (identical copies) are
+    dropped first.  The range partitioning already clusters each key in one
+    partition, so this costs no extra shuffle.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
+    ranged = df.repartitionByRange(F.col(natural_key))
+    if distinct:
+        ranged = ranged.dropDuplicates([natural_key])
     tagged = (
-        df.repartitionByRange(F.col(natural_key))
-        .sortWithinPartitions(natural_key)
+        ranged.sortWithinPartitions(natural_key)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -67,6 +75,7 @@ def append_new_keys(
     natural_key: str,
     key_name: str,
     key_type: str = "int",
+    distinct: bool = False,
 ) -> DataFrame:
     """Rows of ``candidates`` whose natural key is not in ``existing``, keyed after its maximum.
 
@@ -74,4 +83,5 @@ def append_new_keys(
     folded into ``existing`` yields nothing new.
     """
     new = candidates.join(existing.select(natural_key), natural_key, "left_anti")
-    return assign_dense_keys(new, natural_key, key_name, current_max_key(existing, key_name), key_type)
+    start = current_max_key(existing, key_name)
+    return assign_dense_keys(new, natural_key, key_name, start, key_type, distinct)

@@ -85,18 +85,25 @@ class WarehouseLocation:
         return Warehouse(t["dim_customers"], t["dim_products"], t["dim_categories"], t["dim_date"], t["fact_orders"])
 
 
-def _new_rows(existing: DataFrame | None, accepted: DataFrame, table: str, columns: list[str]) -> DataFrame:
+def _new_rows(
+    existing: DataFrame | None, accepted: DataFrame, table: str, columns: list[str], distinct: bool = False
+) -> DataFrame:
     natural, key, key_type = KEYS[table]
     if existing is None:
         existing = accepted.sparkSession.createDataFrame([], f"{natural} {dict(accepted.dtypes)[natural]}, {key} {key_type}")
-    return append_new_keys(existing, accepted, natural, key, key_type).select(*columns)
+    return append_new_keys(existing, accepted, natural, key, key_type, distinct).select(*columns)
+
 
+def _check_unique(table: str, new: DataFrame) -> None:
+    """Natural and surrogate keys of the rows about to be appended are unique.
 
-def _check_unique(table: str, existing: DataFrame | None, new: DataFrame) -> None:
+    The published rows were checked when they were appended; new rows hold
+    only natural keys absent from them and surrogate keys above their
+    maximum, so checking the new rows covers the whole table without
+    rescanning it.
+    """
     natural, key, _ = KEYS[table]
     both = new.select(natural, key)
-    if existing is not None:
-        both = both.unionByName(existing.select(natural, key))
     dup = duplicate_keys({f"{table}.{natural}": both.select(F.col(natural).cast("string").alias("k"))}, "k").unionAll(
         duplicate_keys({f"{table}.{key}": both.select(F.col(key).cast("string").alias("k"))}, "k")
     )
@@ -198,15 +205,13 @@ def load_star_schema(
         if strict and any(n_rejected.values()):
             bad = {k: v for k, v in n_rejected.items() if v}
             raise LoadCheckError(f"rejected candidates: {bad}")
-        new["fact_orders"] = _new_rows(
-            existing["fact_orders"], fact_ok.dropDuplicates(["order_id"]), "fact_orders", FACT_COLUMNS
-        )
+        new["fact_orders"] = _new_rows(existing["fact_orders"], fact_ok, "fact_orders", FACT_COLUMNS, distinct=True)
     finally:
         candidates.unpersist()
 
     # Checks before publishing.
     for name in ("dim_customers", "dim_products", "dim_categories", "fact_orders"):
-        _check_unique(name, existing[name], new[name])
+        _check_unique(name, new[name])
 
     # Publish: dimensions first, so every fact key already has its row.
     for name in TABLES:

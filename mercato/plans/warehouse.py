@@ -302,8 +302,7 @@ def load_fact_orders(
         purchases, products, dims.dim_customers, dims.dim_products, dims.dim_categories, dims.dim_date
     )
     accepted, rejects = split_fact(candidates, load_date)
-    accepted = accepted.dropDuplicates(["order_id"])
-    fact = assign_dense_keys(accepted, "order_id", "order_key", key_type="bigint")
+    fact = assign_dense_keys(accepted, "order_id", "order_key", key_type="bigint", distinct=True)
     return Loaded(fact.select(*FACT_COLUMNS), rejects.dropDuplicates(["order_id"]))
 
 
@@ -441,6 +440,5 @@ def incremental_fact(
         dims.dim_date,
     )
     accepted, rejects = split_fact(candidates, load_date)
-    accepted = accepted.dropDuplicates(["order_id"])
-    added = append_new_keys(fact, accepted, "order_id", "order_key", key_type="bigint")
+    added = append_new_keys(fact, accepted, "order_id", "order_key", key_type="bigint", distinct=True)
     return Loaded(added.select(*FACT_COLUMNS), rejects.dropDuplicates(["order_id"]))
