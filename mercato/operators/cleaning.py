@@ -218,6 +218,19 @@ def clean_orders(
     return orders.select(*CLEAN_ORDER_COLUMNS)
 
 
+def column_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Add each column of ``defaults`` that ``df`` lacks, holding the default value.
+
+    Columns that are present are left alone, even where they hold NULLs: a
+    default applies to an omitted column, as a table's column default does.
+    """
+    present = set(df.columns)
+    for name, value in defaults.items():
+        if name not in present:
+            df = df.withColumn(name, F.lit(value))
+    return df
+
+
 def first_per_key(df: DataFrame, key: str | list[str], order_cols: list[str]) -> DataFrame:
     """Keep, per ``key``, the row with the smallest ``order_cols``.
 

@@ -94,22 +94,22 @@ def _new_rows(
     return append_new_keys(existing, accepted, natural, key, key_type, distinct).select(*columns)
 
 
-def _check_unique(table: str, new: DataFrame) -> None:
-    """Natural and surrogate keys of the rows about to be appended are unique.
+def _check_unique(new: dict[str, DataFrame]) -> None:
+    """Natural and surrogate keys of the rows about to be appended are unique, in one job.
 
     The published rows were checked when they were appended; new rows hold
     only natural keys absent from them and surrogate keys above their
     maximum, so checking the new rows covers the whole table without
     rescanning it.
     """
-    natural, key, _ = KEYS[table]
-    both = new.select(natural, key)
-    dup = duplicate_keys({f"{table}.{natural}": both.select(F.col(natural).cast("string").alias("k"))}, "k").unionAll(
-        duplicate_keys({f"{table}.{key}": both.select(F.col(key).cast("string").alias("k"))}, "k")
-    )
-    found = dup.limit(1).collect()
+    columns = {}
+    for table, df in new.items():
+        natural, key, _ = KEYS[table]
+        columns[f"{table}.{natural}"] = df.select(F.col(natural).cast("string").alias("k"))
+        columns[f"{table}.{key}"] = df.select(F.col(key).cast("string").alias("k"))
+    found = duplicate_keys(columns, "k").limit(1).collect()
     if found:
-        raise LoadCheckError(f"{table}: duplicate key {found[0]['key_value']!r} in {found[0]['table_name']}")
+        raise LoadCheckError(f"duplicate key {found[0]['key_value']!r} in {found[0]['table_name']}")
 
 
 def load_warehouse(
@@ -210,8 +210,7 @@ def load_star_schema(
         candidates.unpersist()
 
     # Checks before publishing.
-    for name in ("dim_customers", "dim_products", "dim_categories", "fact_orders"):
-        _check_unique(name, new[name])
+    _check_unique({name: new[name] for name in ("dim_customers", "dim_products", "dim_categories", "fact_orders")})
 
     # Publish: dimensions first, so every fact key already has its row.
     for name in TABLES:

@@ -35,6 +35,16 @@ def orders_with_year(purchases: DataFrame) -> DataFrame:
     return retype_order_date(purchases).withColumn("year", F.year("order_date"))
 
 
+def scan_year_range(orders: DataFrame, year: int, column: str = "order_date") -> DataFrame:
+    """Orders with ``Jan 1 <= column < next Jan 1`` of ``year``; the bounds reach the source as filters.
+
+    ``column`` must already be a timestamp (see :func:`orders_with_year`).
+    """
+    lo = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    hi = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return orders.filter((F.col(column) >= lo) & (F.col(column) < hi))
+
+
 def lake_orders(purchases: DataFrame, first_year: int = C.FIRST_YEAR, last_year: int = C.LAST_YEAR) -> DataFrame:
     """The rows the order lake holds: in-range orders, repeats included, with ``year``."""
     return orders_with_year(purchases).filter(F.col("year").between(first_year, last_year))

@@ -40,6 +40,11 @@ def scan_collection(
     return reader.load(path)
 
 
+def document_sink(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append records (nested structs kept) to a collection export in any Spark-writable format."""
+    df.write.format(fmt).options(**(options or {})).mode("append").save(path)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, n_rows)``: all rows of each table, repeats included.
 

@@ -1,0 +1,43 @@
+"""Seeded generators: same output at any partition count, landed schemas, consistent references."""
+
+from __future__ import annotations
+
+from mercato import synthetic as G
+from mercato.plans.warehouse import build_warehouse
+from mercato.schemas import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_same_rows_at_any_partition_count(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    a = _rows(G.gen_orders(spark, 300, 50, G.gen_products(spark, 40), seed=3))
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    b = _rows(G.gen_orders(spark, 300, 50, G.gen_products(spark, 40).repartition(5), seed=3))
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert a == b
+
+
+def test_schemas_and_references(spark):
+    customers = G.gen_customers(spark, 200)
+    products = G.gen_products(spark, 60)
+    orders = G.gen_orders(spark, 2000, 200, products)
+    inventory = G.gen_inventory(products)
+    for df, schema in ((customers, CUSTOMERS), (products, PRODUCTS), (orders, ORDERS), (inventory, INVENTORY)):
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+    assert orders.count() == 2000
+    assert orders.join(customers, orders.customer_id == customers._id, "left_anti").count() == 0
+    assert customers.filter("email is null and phone_number is null").count() == 0
+    assert customers.select("_id").distinct().count() == 200
+    wh = build_warehouse(spark, customers, products, orders)
+    assert wh.fact_orders.count() > 1500
+
+
+def test_employees_and_catalogue(spark):
+    employees = G.gen_employees(spark, 500)
+    assert employees.filter("position is null").count() == 0
+    categories, suppliers = G.gen_catalogue_tables(spark)
+    assert categories.count() == len(G.CATALOGUE)
+    assert suppliers.count() == sum(len(b) for _, b, _, _, _ in G.CATALOGUE)
