@@ -124,8 +124,8 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_loaded(loaded: W.Loaded, name: str, out: str) -> DataFrame:
     spark = loaded.table.sparkSession
-    loaded.table.write.mode("overwrite").parquet(f"{out}/{name}")
-    loaded.rejects.write.mode("overwrite").parquet(f"{out}/_rejects/{name}")
+    loaded.table.write.mode("errorifexists").parquet(f"{out}/{name}")
+    loaded.rejects.write.mode("errorifexists").parquet(f"{out}/_rejects/{name}")
     return spark.read.parquet(f"{out}/{name}")
 
 

@@ -23,9 +23,13 @@ LOOKUP_COLUMNS = {
 
 
 def clustered_write(df: DataFrame, path: str, columns: list[str], files: int | None = None) -> None:
-    """Rewrite ``df`` at ``path`` range-partitioned and sorted on ``columns``; rows are unchanged."""
+    """Write ``df`` to the new folder ``path`` range-partitioned and sorted on ``columns``.
+
+    Rows are unchanged.  ``path`` must not exist yet: the clustered copy is
+    written beside the table it lays out, never over it.
+    """
     ranged = df.repartitionByRange(files, *columns) if files else df.repartitionByRange(*columns)
-    ranged.sortWithinPartitions(*columns).write.mode("overwrite").parquet(path)
+    ranged.sortWithinPartitions(*columns).write.mode("errorifexists").parquet(path)
 
 
 def cluster_tables(tables: dict[str, DataFrame], root: str, files: int | None = None) -> dict[str, str]:

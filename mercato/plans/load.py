@@ -5,7 +5,7 @@ dimensions and the fact from it.  Every table is loaded incrementally: rows
 whose natural key is already in the published table are skipped and new rows
 get keys after the current maximum, so a rerun on the same input changes no
 table, key or count.  Rejected candidates of the run are written per table
-with the rule or reason that failed.
+with the rule or reason that failed, in a folder of its own per run.
 
 Before anything is appended the run checks what it is about to publish:
 natural and surrogate keys stay unique, and (in strict mode) no candidate was
@@ -15,6 +15,7 @@ rejected.  A failed check raises and leaves the published tables as they were.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -70,8 +71,10 @@ class WarehouseLocation:
     def table(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def rejects(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/_rejects/{name}"
+    def rejects(self, name: str, run_id: str | None = None) -> str:
+        """Rejects of ``name``; each run writes its own ``run=`` folder."""
+        base = f"{self.root.rstrip('/')}/_rejects/{name}"
+        return base if run_id is None else f"{base}/run={run_id}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
         try:
@@ -199,9 +202,10 @@ def load_star_schema(
             "fact_orders": fact_rej.dropDuplicates(["order_id"]),
         }
         n_rejected = {}
+        run_id = uuid.uuid4().hex
         for name, df in rejects.items():
-            df.write.mode("overwrite").parquet(loc.rejects(name))
-            n_rejected[name] = spark.read.parquet(loc.rejects(name)).count()
+            df.write.mode("errorifexists").parquet(loc.rejects(name, run_id))
+            n_rejected[name] = spark.read.parquet(loc.rejects(name, run_id)).count()
         if strict and any(n_rejected.values()):
             bad = {k: v for k, v in n_rejected.items() if v}
             raise LoadCheckError(f"rejected candidates: {bad}")

@@ -42,6 +42,14 @@ from mercato.schemas import ORDERS, TOPIC_LOG, TOPIC_SCHEMAS, TOPICS
 
 POSITION = ["_partition_id", "_offset_id"]
 
+BATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("n_messages", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -224,9 +232,9 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
     try:
         quarantine_batch(classified, store)
         counts = classified.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"))
-        counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{store.batches_path}/batch={batch_id}"
-        )
+        counts = counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        seen = _read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id").distinct()
+        counts.join(seen, "batch_id", "left_anti").write.mode("append").parquet(store.batches_path)
         new = first_good_messages(classified).join(store.all_known_ids(spark), ["topic", "_id"], "left_anti").persist()
         # One row per topic at most: which topics have anything to append.
         present = {r["topic"] for r in new.groupBy("topic").count().collect()}
@@ -273,7 +281,7 @@ def landed_records(spark: SparkSession, store: LandingStore) -> DataFrame:
 
 def batch_summary(spark: SparkSession, store: LandingStore) -> DataFrame:
     """``(batch_id, topic, n_messages, n_landed)`` per micro-batch and topic."""
-    messages = spark.read.parquet(store.batches_path).select("batch_id", "topic", "n_messages")
+    messages = _read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id", "topic", "n_messages")
     landed = None
     for topic in TOPICS:
         part = store.landed_from_log(spark, topic).groupBy(F.col("_batch_id").alias("batch_id")).agg(
@@ -398,8 +406,9 @@ def start_revenue_by_year(
 
     The lake is read as a file stream, so every order is seen once (the lake
     holds each order once); the aggregate state is one row per year and lives
-    in the checkpoint, so totals survive restarts.  Each batch replaces the
-    small totals table with the complete current totals.
+    in the checkpoint, so totals survive restarts.  Each batch appends the
+    complete current totals tagged with its batch id (once per batch id, so
+    a replayed batch adds nothing); :func:`read_totals` returns the latest.
     """
     reader = spark.readStream.schema(LAKE_ORDER_SCHEMA)
     if max_files_per_trigger:
@@ -410,8 +419,11 @@ def start_revenue_by_year(
         .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("total_price").alias("raw_total"))
     )
 
-    def publish(df: DataFrame, _batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(totals_path)
+    def publish(df: DataFrame, batch_id: int) -> None:
+        spark_ = df.sparkSession
+        seen = _read_or_empty(spark_, totals_path, TOTALS_LOG_SCHEMA).select("batch_id").distinct()
+        tagged = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.join(seen, "batch_id", "left_anti").write.mode("append").parquet(totals_path)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint
@@ -420,6 +432,11 @@ def start_revenue_by_year(
     return writer.start()
 
 
+TOTALS_LOG_SCHEMA = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The running totals as last published."""
-    return _read_or_empty(spark, totals_path, TOTALS_SCHEMA)
+    """The running totals as last published (those of the latest batch)."""
+    log = _read_or_empty(spark, totals_path, TOTALS_LOG_SCHEMA)
+    latest = log.agg(F.max("batch_id").alias("batch_id"))
+    return log.join(latest, "batch_id").select(*TOTALS_SCHEMA.fieldNames())
