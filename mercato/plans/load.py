@@ -201,11 +201,19 @@ def load_star_schema(
             "dim_date": spark.createDataFrame([], "date_key int, reason string"),
             "fact_orders": fact_rej.dropDuplicates(["order_id"]),
         }
-        n_rejected = {}
         run_id = uuid.uuid4().hex
         for name, df in rejects.items():
             df.write.mode("errorifexists").parquet(loc.rejects(name, run_id))
-            n_rejected[name] = spark.read.parquet(loc.rejects(name, run_id)).count()
+        written = [
+            spark.read.parquet(loc.rejects(name, run_id)).agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("t"), "n"
+            )
+            for name in rejects
+        ]
+        union = written[0]
+        for part in written[1:]:
+            union = union.unionAll(part)
+        n_rejected = {r["t"]: r["n"] for r in union.collect()}
         if strict and any(n_rejected.values()):
             bad = {k: v for k, v in n_rejected.items() if v}
             raise LoadCheckError(f"rejected candidates: {bad}")
