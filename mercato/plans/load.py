@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from mercato import config as C
 from mercato.functions.calendar import build_dim_date
 from mercato.operators.keys import append_new_keys
-from mercato.operators.quality import duplicate_keys, split_by_rules
+from mercato.operators.quality import split_by_rules
 from mercato.plans.messages import first_records
 from mercato.plans.warehouse import (
     CATEGORY_RULES,
@@ -105,14 +105,19 @@ def _check_unique(new: dict[str, DataFrame]) -> None:
     maximum, so checking the new rows covers the whole table without
     rescanning it.
     """
-    columns = {}
+    parts = []
     for table, df in new.items():
         natural, key, _ = KEYS[table]
-        columns[f"{table}.{natural}"] = df.select(F.col(natural).cast("string").alias("k"))
-        columns[f"{table}.{key}"] = df.select(F.col(key).cast("string").alias("k"))
-    found = duplicate_keys(columns, "k").limit(1).collect()
+        for column in (natural, key):
+            parts.append(df.select(F.lit(f"{table}.{column}").alias("table_name"), F.col(column).cast("string").alias("k")))
+    keys = parts[0]
+    for part in parts[1:]:
+        keys = keys.unionAll(part)
+    # All checked columns share one shuffle; the result has at most one row per column.
+    dup = keys.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    found = dup.groupBy("table_name").agg(F.min("k").alias("k")).collect()
     if found:
-        raise LoadCheckError(f"duplicate key {found[0]['key_value']!r} in {found[0]['table_name']}")
+        raise LoadCheckError(f"duplicate key {found[0]['k']!r} in {found[0]['table_name']}")
 
 
 def load_warehouse(
@@ -181,6 +186,10 @@ def load_star_schema(
     new["dim_date"] = days if existing["dim_date"] is None else days.join(
         existing["dim_date"].select("date_key"), "date_key", "left_anti"
     )
+    # New rows are read by the fact lookups, the checks and the writes: keep
+    # them (memory, spilling to disk) rather than recomputing their pipelines.
+    for name in ("dim_customers", "dim_products", "dim_categories"):
+        new[name] = new[name].persist(StorageLevel.MEMORY_AND_DISK)
 
     def full(name: str) -> DataFrame:
         return new[name] if existing[name] is None else existing[name].unionByName(new[name])
@@ -227,6 +236,8 @@ def load_star_schema(
     # Publish: dimensions first, so every fact key already has its row.
     for name in TABLES:
         new[name].write.mode("append").parquet(loc.table(name))
+    for name in TABLES:
+        new[name].unpersist()
 
     counts = [
         spark.read.parquet(loc.table(name))
