@@ -39,6 +39,18 @@ TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Session settings these jobs are written for.  Adaptive execution sizes
+# shuffles from the data and splits skewed join partitions; letting it also
+# coalesce persisted intermediates keeps their partition count proportional
+# to their size.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from mercato import config as C
 from mercato.functions.calendar import build_dim_date
-from mercato.operators.keys import append_new_keys
+from mercato.operators.keys import append_new_keys, assign_dense_keys
 from mercato.operators.quality import split_by_rules
 from mercato.plans.messages import first_records
 from mercato.plans.warehouse import (
@@ -93,7 +93,8 @@ def _new_rows(
 ) -> DataFrame:
     natural, key, key_type = KEYS[table]
     if existing is None:
-        existing = accepted.sparkSession.createDataFrame([], f"{natural} {dict(accepted.dtypes)[natural]}, {key} {key_type}")
+        # First load: nothing to skip, keys start at 1.
+        return assign_dense_keys(accepted, natural, key, 0, key_type, distinct).select(*columns)
     return append_new_keys(existing, accepted, natural, key, key_type, distinct).select(*columns)
 
 

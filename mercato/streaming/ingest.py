@@ -99,6 +99,23 @@ class LogSource:
         return reader.parquet(self.path)
 
 
+def adaptive_batch(batch: DataFrame) -> DataFrame:
+    """Let the micro-batch's own work size its shuffles from the data.
+
+    A streaming query runs on a clone of the session with adaptive execution
+    switched off, because the streaming plan must keep fixed shuffle widths.
+    What ``foreachBatch`` does with the batch is ordinary batch work: with
+    adaptive execution back on, its shuffles and writes coalesce to what the
+    batch needs instead of ``spark.sql.shuffle.partitions`` tiny tasks and
+    files.  Only the stream's cloned session is changed.
+    """
+    conf = batch.sparkSession.conf
+    conf.set("spark.sql.adaptive.enabled", "true")
+    # Persisted intermediates of the batch may be coalesced the same way.
+    conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    return batch
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -227,7 +244,7 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
     the new records, and only those are decoded, topic by topic.
     """
     spark = batch.sparkSession
-    classified = classify_batch(batch).persist()
+    classified = classify_batch(adaptive_batch(batch)).persist()
     new = None
     try:
         quarantine_batch(classified, store)
@@ -346,7 +363,7 @@ class OrderLake:
 def orders_batch_to_lake(batch: DataFrame, batch_id: int, lake: OrderLake) -> None:
     """Append the batch's new orders to the lake by year; count the ones that cannot go in."""
     spark = batch.sparkSession
-    first = first_good_records(batch, "orders").join(lake.taken_ids(spark), "_id", "left_anti")
+    first = first_good_records(adaptive_batch(batch), "orders").join(lake.taken_ids(spark), "_id", "left_anti")
     first = first.withColumn("order_date", parse_timestamp("order_date")).withColumn(
         "year", F.year("order_date")
     ).persist()
@@ -393,6 +410,33 @@ TOTALS_SCHEMA = T.StructType(
     ]
 )
 
+# The totals table: every batch appends the complete totals under its batch id.
+TOTALS_LOG_SCHEMA = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+
+def merge_totals(batch: DataFrame, batch_id: int, totals_path: str) -> None:
+    """Fold one batch of lake orders into the running totals, once per batch id.
+
+    The totals are a small table keyed by year; each batch appends the new
+    complete totals tagged with its batch id, so a replayed batch finds its
+    id already present and adds nothing, and a restart resumes from the
+    latest totals.
+    """
+    spark = adaptive_batch(batch).sparkSession
+    log = _read_or_empty(spark, totals_path, TOTALS_LOG_SCHEMA)
+    if log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        return
+    previous = log.filter(F.col("batch_id") < batch_id)
+    latest = previous.agg(F.max("batch_id").alias("batch_id"))
+    carried = previous.join(latest, "batch_id").select("year", "n_orders", "raw_total")
+    arrived = batch.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("total_price").alias("raw_total")
+    )
+    merged = carried.unionByName(arrived).groupBy("year").agg(
+        F.sum("n_orders").cast("bigint").alias("n_orders"), F.sum("raw_total").alias("raw_total")
+    )
+    merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(totals_path)
+
 
 def start_revenue_by_year(
     spark: SparkSession,
@@ -405,35 +449,22 @@ def start_revenue_by_year(
     """Running order count and raw order value per year over orders arriving in the lake.
 
     The lake is read as a file stream, so every order is seen once (the lake
-    holds each order once); the aggregate state is one row per year and lives
-    in the checkpoint, so totals survive restarts.  Each batch appends the
-    complete current totals tagged with its batch id (once per batch id, so
-    a replayed batch adds nothing); :func:`read_totals` returns the latest.
+    holds each order once), and the stream's checkpoint records which files
+    were consumed.  The running totals themselves live in the small totals
+    table (see :func:`merge_totals`), one row per year, so they survive
+    restarts without a state store sized by the shuffle width.
     """
     reader = spark.readStream.schema(LAKE_ORDER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    totals = (
-        reader.parquet(lake.orders_path)
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("total_price").alias("raw_total"))
-    )
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        spark_ = df.sparkSession
-        seen = _read_or_empty(spark_, totals_path, TOTALS_LOG_SCHEMA).select("batch_id").distinct()
-        tagged = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tagged.join(seen, "batch_id", "left_anti").write.mode("append").parquet(totals_path)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option(
+    orders = reader.parquet(lake.orders_path).select("year", "total_price")
+    writer = orders.writeStream.foreachBatch(lambda df, bid: merge_totals(df, bid, totals_path)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-TOTALS_LOG_SCHEMA = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The running totals as last published (those of the latest batch)."""

@@ -16,6 +16,8 @@ import duckdb
 import pytest
 from pyspark.sql import Row, SparkSession
 
+from mercato.config import RECOMMENDED_SETTINGS
+
 LANDED = ("customers", "products", "inventory", "purchases", "topic_messages")
 
 
@@ -26,8 +28,11 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="mercato-tests-")
+    builder = SparkSession.builder
+    for key, value in RECOMMENDED_SETTINGS.items():
+        builder = builder.config(key, value)
     session = (
-        SparkSession.builder.master("local[4]")
+        builder.master("local[4]")
         .appName("mercato-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
