@@ -22,14 +22,24 @@ SAMPLE_CHARS = 1024
 MOST_LANGUAGES = 512
 #: All languages with enough text have dictionaries of this size, so that none wins by knowing more.
 DICTIONARY_BYTES = 64 << 10
-#: Bytes compressed at once, zstandard's level, and the least relative lead of the best language over the second.
+#: Bytes compressed at once, and the least relative lead of the best language over the second.
 PIECE_BYTES = 2048
-LEVEL = 3
 LEAST_MARGIN = 0.01
 
 UNKNOWN = "und"
 
 
+def compressor(sample: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that looks well for matches of four bytes or more in ``sample``."""
+    settings = zstandard.ZstdCompressionParameters(
+        window_log=17, chain_log=16, hash_log=16, search_log=2, min_match=4, target_length=8,
+        strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_dict_id=False,
+    )
+    known = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    known.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
+
+
 def letters_of(text: Column) -> Column:
     """The text's letters in lower case, with one blank for everything between them."""
     return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+", " ")
@@ -38,7 +48,7 @@ def letters_of(text: Column) -> Column:
 def sample_texts(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, size: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """Sample text of each language: at most ``documents`` excerpts of ``size`` characters, drawn by a hash of ``doc_id``.
 
-    Only this sample reaches the driver.  Languages of more rows get a smaller share of them, so that about twice the
+    Languages with more documents come first.  Only this sample reaches the driver.  Languages of more rows get a smaller share of them, so that about twice the
     documents needed are read.
     """
     rows = docs.where("lang IS NOT NULL AND length(text) > 0")
@@ -55,7 +65,7 @@ def sample_texts(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, size: int =
     texts: dict[str, list[str]] = {}
     for r in sorted(drawn, key=lambda r: (r["order"], r["doc_id"], r["text"])):
         texts.setdefault(r["lang"], []).append(r["text"])
-    return {lang: " ".join(texts[lang][:documents]).encode()[:DICTIONARY_BYTES] for lang in sorted(texts)}
+    return {lang: " ".join(texts[lang][:documents]).encode()[:DICTIONARY_BYTES] for lang in sorted(texts, key=lambda lang: (-counts[lang], lang))}
 
 
 def compressed_sizes(data: np.ndarray, bounds: np.ndarray, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
@@ -74,16 +84,12 @@ def languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
 
     ``score`` is the share of the best language in weights that halve with each percent of size above the smallest; a
     lead below ``LEAST_MARGIN`` isn't ``sure``.  Null texts, and texts without a letter, are ``und`` with score 0, as are
-    all texts if ``samples`` is empty.  Ties go to the first language by name.  Only the text is looked at.
+    all texts if ``samples`` is empty.  Ties go to the first language of ``samples``.  Only the text is looked at.
     """
-    names = np.array(sorted(samples), dtype=object)
+    names = np.array(list(samples), dtype=object)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = []
-        for name in names:
-            known = zstandard.ZstdCompressionDict(samples[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=LEVEL)
-            compressors.append(zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False))
+        compressors = [compressor(samples[name]) for name in names]
         for batch in batches:
             for first, last, data, bounds in textbytes.chunks(batch.column("text")):
                 sizes = compressed_sizes(data, bounds, compressors)

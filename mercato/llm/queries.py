@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_duplicates, language, mixture, quality, url_rules, vector_search
+from mercato.llm import exact_duplicates, language, mixture, pieces, quality, url_rules, vector_search
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -59,3 +59,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     vectors = vector_search.scaled_vectors(_table(spark, folder, "embeddings"))
     return vector_search.top_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the text that they decode to."""
+    model = pieces.read_model()
+    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
+    return pieces.decode(encoded, model).select("doc_id", F.size("ids").alias("n_ids"), "ids", "decoded")
