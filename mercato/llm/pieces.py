@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.llm import textbytes
 
@@ -308,7 +309,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids")
 
     plain = F.replace(F.col(text), F.lit(SPACE), F.lit(" "))
     ready = docs.select(*other, F.when(F.length(text) > 0, F.concat(F.lit(" "), plain)).otherwise(F.col(text)).alias("__text"))
-    return ready.mapInArrow(apply, _with(docs.select(*other), ids, "array<int>"))
+    return ready.mapInArrow(apply, _with(docs.select(*other), ids, T.ArrayType(T.IntegerType())))
 
 
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -327,10 +328,8 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "deco
                 column = pa.array(texts, pa.string(), mask=part.is_null().to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in other], column], [*other, text])
 
-    return encoded.select(*other).mapInArrow(apply, _with(encoded.select(*other), text, "string"))
+    return encoded.select(*other).mapInArrow(apply, _with(encoded.select(*other), text, T.StringType()))
 
 
-def _with(df: DataFrame, name: str, kind: str):
-    from pyspark.sql.types import StructType
-
-    return StructType(df.schema.fields).add(name, kind)
+def _with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType(df.schema.fields).add(name, kind)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_duplicates, language, mixture, pieces, quality, url_rules, vector_search
+from mercato.llm import exact_duplicates, language, mixture, passages, pieces, quality, url_rules, vector_search
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -66,3 +66,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     model = pieces.read_model()
     encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
     return pieces.decode(encoded, model).select("doc_id", F.size("ids").alias("n_ids"), "ids", "decoded")
+
+
+def passages_in_several_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats, with the document that has it first."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))

@@ -76,11 +76,20 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of an odd number, modulo 2**64; ``inverse_powers`` undo them."""
+    return _power(_BASE, n)
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    return _power(_INVERSE, n)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span; equal spans have equal hashes wherever they lie."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power(_BASE, len(data)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    np.cumsum(_BYTE_VALUES[data] * powers(len(data)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverse_powers(len(data) + 1)[starts])
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
