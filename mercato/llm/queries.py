@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_duplicates, language, mixture, passages, pieces, quality, url_rules, vector_search
+from mercato.llm import exact_duplicates, language, mixture, near_duplicates, passages, pieces, quality, url_rules, vector_search
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -71,3 +71,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_several_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that repeats, with the document that has it first."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates, on shingles of four words."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
