@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_duplicates, language, mixture, near_duplicates, passages, pieces, quality, url_rules, vector_search
+from mercato.llm import byte_model, exact_duplicates, language, mixture, near_duplicates, passages, pieces, quality, url_rules, vector_search
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -76,3 +76,9 @@ def passages_in_several_places(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates, on shingles of four words."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language-model score; one in ten is held out from learning."""
+    scored = byte_model.score_documents(_table(spark, folder, "documents"), ~held_out(10))
+    return scored.withColumn("held_out", held_out(10))
