@@ -21,7 +21,7 @@ from mercato.llm import textbytes
 from mercato.llm.tables import written
 
 #: Bytes of the longest context (at most 6), text in a block, and what is added to every word's count in the word model.
-ORDER = 4
+ORDER = 5
 BLOCK_BYTES = 24 << 20
 ADDED = 0.1
 
