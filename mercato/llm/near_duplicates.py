@@ -107,13 +107,15 @@ def nodes(sets: DataFrame) -> DataFrame:
     ``branch`` is the number of the first branch, or -1 further down.  ``crowded`` has a bit for each first branch where
     the document was in a larger node.
     """
-    rows = sets.select("doc_id", "tokens", F.posexplode(F.array(*map(_branch, range(2 * TREES)))).alias("branch", "node"))
+    rows = sets.select("doc_id", F.posexplode(F.array(*map(_branch, range(2 * TREES)))).alias("branch", "node"))
     small, crowded, spare = None, None, TOKENS - 2 * TREES
     for level in range(LEVELS + 1):
         sizes = rows.groupBy("node").count().where("count > 1")
         fits = rows.join(sizes.where(F.col("count") <= SMALL), "node").select("node", "branch", "doc_id")
         small = fits if small is None else small.unionByName(fits)
-        large = written(rows.join(sizes.where(F.col("count") > SMALL), "node"), "large-nodes")
+        # Only documents of large nodes need their tokens again.
+        large = rows.select("doc_id", "branch", "node").join(sizes.where(F.col("count") > SMALL), "node").join(sets, "doc_id")
+        large = written(large.select("doc_id", "branch", "node", "count", "tokens"), "large-nodes")
         if level == 0:
             crowded = large.groupBy("doc_id").agg(F.sum(F.expr("shiftleft(1L, branch)")).alias("crowded"))
         if large.isEmpty():
@@ -229,7 +231,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     members = nodes(classes).join(classes.select("doc_id", "n_shingles", "tokens"), "doc_id").select("node", "branch", "doc_id", "crowded", "n_shingles", "tokens")
     schema = f"node bigint, branch int, doc_id {kind}, crowded bigint, n_shingles bigint, tokens binary"
     partnered = written(members.repartition("node").sortWithinPartitions("node").mapInArrow(with_partner, schema), "candidates")
-    wanted = docs.join(partnered.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    # The ids grow with the documents, so they are never broadcast.
+    wanted = docs.select("doc_id", "text").join(partnered.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     sets = wanted.mapInArrow(full_sets, f"doc_id {kind}, hashes binary")
     links = (
         partnered.join(sets, "doc_id").select("node", "branch", "doc_id", "crowded", "n_shingles", "tokens", "hashes")
@@ -246,5 +249,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns; of rows that repeat an id, one."""
     kept = written(near_duplicates(docs, shingle_words, percent).where("kept").select("doc_id").distinct(), "kept-documents")
-    named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    named = docs.where("doc_id IS NOT NULL").join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return named.unionByName(docs.where("doc_id IS NULL"))
