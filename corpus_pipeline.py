@@ -14,9 +14,7 @@ from mercato.llm.tables import written
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the labels in ``sf_dir``."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = quality.quality_scores(docs, labels, F.lit(True))
-    rejected = written(scored.where("predicted = 0").select("doc_id").distinct(), "rejected-documents")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return quality.good_documents(docs, labels, F.lit(True))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -141,7 +141,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = kept.groupBy("name").count().where("count > 1").select("name")
     wanted = kept.join(shared, "name", "left_semi").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     passages = written(
-        texts.join(wanted, "doc_id").mapInArrow(compared, f"doc_id {doc_id}, start int, name bigint, before int, after int, words_after int"), "passages"
+        texts.join(wanted.hint("merge"), "doc_id").mapInArrow(compared, f"doc_id {doc_id}, start int, name bigint, before int, after int, words_after int"), "passages"
     )
     repeated = passages.groupBy("name").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1")
     in_order = Window.partitionBy("doc_id").orderBy("start")

@@ -115,21 +115,39 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant | flo
     return Discriminant(np.array(means), np.array(factors), np.array(constants), float(np.log(rows[1]["n"] / rows[0]["n"])))
 
 
+def learn(measured: DataFrame, labels: DataFrame, learn_from: Column) -> Discriminant | float:
+    """Fit to the ``quality`` in ``labels`` of documents for which ``learn_from``, a condition on ``doc_id``, holds."""
+    known = labels.where(learn_from).select("doc_id", F.col("quality").alias("label")).dropna()
+    return fit(measured.join(known, "doc_id").select("x", "label"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, cutoff: float = CUTOFF) -> DataFrame:
     """Score every document: ``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``cutoff``).
 
-    It learns from the ``quality`` in ``labels`` of documents for which ``learn_from``, a condition on ``doc_id``, holds.
     Only the text is an input of a score.  One row comes out for each row of ``docs``; empty and null texts get the score
     of their statistics, all near zero.  Labels other than 0 and 1 are ignored, as are other columns.
     """
     measured = written(document_statistics(docs), "statistics")
-    known = labels.where(learn_from).select("doc_id", F.col("quality").alias("label")).dropna()
-    model = fit(measured.join(known, "doc_id").select("x", "label"))
+    model = learn(measured, labels, learn_from)
 
     @F.pandas_udf("double")
     def score(x: pd.Series) -> pd.Series:
-        if isinstance(model, float):
-            return pd.Series(np.full(len(x), model))
-        return pd.Series(model.scores(np.stack(x.to_list()))) if len(x) else pd.Series([], dtype="float64")
+        return pd.Series(_scores(model, np.stack(x.to_list()))) if len(x) else pd.Series([], dtype="float64")
 
     return measured.select("doc_id", score("x").alias("score")).withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, learn_from: Column, cutoff: float = CUTOFF) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``cutoff`` or more, with all their columns.  Texts stay where they are read."""
+    model = learn(written(document_statistics(docs), "statistics"), labels, learn_from)
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        found = [_scores(model, statistics(data, bounds)) for _, _, data, bounds in textbytes.chunks(text)]
+        return pa.array(np.concatenate([*found, np.zeros(0)]))
+
+    return docs.where(score("text") >= cutoff)
+
+
+def _scores(model: Discriminant | float, x: np.ndarray) -> np.ndarray:
+    return np.full(len(x), model) if isinstance(model, float) else model.scores(x)
