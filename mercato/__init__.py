@@ -18,7 +18,6 @@ Subpackages:
   message topics.
 - ``streaming``: Structured Streaming consumers of the message log.
 - ``jobs``: one runnable job per task, ``(spark, folder) -> DataFrame``.
-- ``synthetic``: seeded generators of landed tables at any size.
 """
 
 __version__ = "0.1.0"

@@ -35,9 +35,6 @@ METHOD_DEFAULT = "Buy in store"
 # Layout of every timestamp held as text in the landed collections.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Row bound under which a dimension may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 # Session settings these jobs are written for.  Adaptive execution sizes
 # shuffles from the data and splits skewed join partitions; letting it also
@@ -56,8 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder comes from ``SparkContext.getCheckpointDir()`` or the
     ``spark.checkpoint.dir`` setting.  On a cluster this must be shared
-    storage (HDFS, S3, ...), so the library never invents a local one: it
-    raises if neither is configured.
+    storage (HDFS, S3, ...), so the call raises if neither is configured.
+    Only a session that runs in one process gets a local folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()

@@ -46,7 +46,11 @@ def parse_message(value: Column) -> Column:
 
 
 def classify(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Add ``doc`` (the parsed object), ``doc_id`` and ``reason`` (NULL for good messages)."""
+    """Add ``doc`` (the parsed object), ``doc_id`` and ``reason`` (NULL for good messages).
+
+    An object may repeat a field name; the last value counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col(value_col)
     doc = parse_message(value)
     id_var = F.variant_get(doc, "$._id", "variant")

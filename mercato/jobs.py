@@ -7,16 +7,16 @@ under the session's checkpoint root unless ``out`` names one; that root is
 shared storage on a cluster.
 
 Report jobs run against a published warehouse.  The warehouse for a folder is
-loaded once per application (by :func:`warehouse_for`) and then read back
-from Parquet by every report, the way reports run against the loaded
-database rather than reloading it.
+loaded once per application (by :func:`warehouse_for`), and again when the
+folder's files change; every report reads it back from Parquet.  A report can
+also name a published warehouse of its own, and then nothing is loaded.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from mercato import config as C
 from mercato.config import scratch_path
 from mercato.operators import cleaning
+from mercato.operators.keys import current_max_key
 from mercato.operators.quality import duplicate_keys
 from mercato.plans import approximate, messages, reports
 from mercato.plans import warehouse as W
@@ -43,14 +44,15 @@ def landed(spark: SparkSession, folder: str, names=ENTITY_TABLES) -> dict[str, D
 
 # -- the published warehouse, once per application -----------------------------
 
-_PUBLISHED: dict[tuple[str, str, str], tuple[str, str]] = {}
+_PUBLISHED: dict[tuple, tuple[str, str]] = {}
 
 
 def warehouse_for(
     spark: SparkSession, folder: str, load_date: _dt.date = C.DEFAULT_LOAD_DATE
 ) -> tuple[WarehouseLocation, str]:
-    """Location of the warehouse (and lake) loaded from ``folder`` in this application."""
-    key = (spark.sparkContext.applicationId, folder, str(load_date))
+    """Location of the warehouse (and lake) loaded from ``folder``'s present files in this application."""
+    files = frozenset(f for t in landed(spark, folder).values() for f in t.inputFiles())
+    key = (spark.sparkContext.applicationId, folder, str(load_date), hash(files))
     if key not in _PUBLISHED:
         lake = scratch_path(spark, "lake")
         root = scratch_path(spark, "warehouse")
@@ -65,8 +67,8 @@ def published(spark: SparkSession, folder: str) -> W.Warehouse:
 
 
 def _report(fn: Callable[[W.Warehouse], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(published(spark, folder))
+    def job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+        return fn(WarehouseLocation(warehouse).warehouse(spark) if warehouse else published(spark, folder))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -222,8 +224,11 @@ def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_order_messages(read_table(spark, folder, "topic_messages"))
 
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.bad_messages(read_table(spark, folder, "topic_messages"))
+def quarantine_bad_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every message that can't be decoded to a dead-letter table, and return that table."""
+    path = out or scratch_path(spark, "dead-letters")
+    messages.bad_messages(read_table(spark, folder, "topic_messages")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish_entities_to_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -236,28 +241,43 @@ def publish_entities_to_topics(spark: SparkSession, folder: str, out: str | None
 # -- incremental loads -------------------------------------------------------------
 
 
-def _with_log_customers(t: dict[str, DataFrame], dims: W.Warehouse) -> W.Warehouse:
-    """``dims`` with the customers first seen in the log appended to the customer dimension."""
-    added = W.incremental_customers(dims.dim_customers, new_customers_from_log(t["topic_messages"], t["customers"]))
-    return replace(dims, dim_customers=dims.dim_customers.unionByName(added.table))
+def _append(loaded: W.Loaded, name: str, at: WarehouseLocation) -> None:
+    """Append a second load's rows to the published table, and its rejects to a folder of this run."""
+    loaded.table.write.mode("append").parquet(at.table(name))
+    loaded.rejects.write.parquet(at.rejects(name, uuid.uuid4().hex[:12]))
 
 
-def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension after a second load from the customers topic."""
-    t = landed(spark, folder, ("customers", "products", "topic_messages"))
-    dims = W.load_dimensions(spark, t["customers"], t["products"])
-    return _with_log_customers(t, dims).dim_customers
+def _append_log_customers(spark: SparkSession, t: dict[str, DataFrame], at: WarehouseLocation) -> DataFrame:
+    new = new_customers_from_log(t["topic_messages"], t["customers"])
+    _append(W.incremental_customers(at.read(spark, "dim_customers"), new), "dim_customers", at)
+    return at.read(spark, "dim_customers")
 
 
-def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders that arrived through the log, appended after the first load's fact.
+def incremental_customer_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Add customers first seen in the message log to the published dimension, and return all of it.
 
-    The first load resolves customers against the first customer dimension;
-    the new orders resolve them against the dimension after the customers
-    topic was loaded too.
+    ``out`` names the warehouse; without a customer dimension there, the landed customers are loaded first.
+    """
+    t = landed(spark, folder, ("customers", "topic_messages"))
+    at = WarehouseLocation(out or scratch_path(spark, "warehouse"))
+    if at.read(spark, "dim_customers") is None:
+        _append(W.load_dim_customers(t["customers"]), "dim_customers", at)
+    return _append_log_customers(spark, t, at)
+
+
+def incremental_fact_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the orders that arrived through the log to the published fact, and return the rows added.
+
+    ``out`` names the warehouse; without a fact there, the landed tables are loaded first.  New orders resolve their
+    customers against the dimension after the customers topic was loaded too.
     """
     t = landed(spark, folder, ("customers", "products", "purchases", "topic_messages"))
-    dims = W.load_dimensions(spark, t["customers"], t["products"])
-    first = W.load_fact_orders(t["purchases"], t["products"], dims)
+    at = WarehouseLocation(out or scratch_path(spark, "warehouse"))
+    if at.read(spark, "fact_orders") is None:
+        load_star_schema(spark, t["customers"], t["products"], t["purchases"], at.root).collect()
+    last = current_max_key(at.read(spark, "fact_orders"), "order_key")
+    _append_log_customers(spark, t, at)
+    wh = at.warehouse(spark)
     new_orders = new_orders_from_log(t["topic_messages"], t["purchases"])
-    return W.incremental_fact(first.table, new_orders, t["products"], _with_log_customers(t, dims)).table
+    _append(W.incremental_fact(wh.fact_orders, new_orders, t["products"], wh), "fact_orders", at)
+    return at.read(spark, "fact_orders").where(F.col("order_key") > last)

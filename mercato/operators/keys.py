@@ -15,12 +15,6 @@ every row into one task, so instead:
 
 The broadcast table has one row per shuffle partition, so its size is bounded
 by the partition count, not by the data.
-
-A table shown (by a scan stopped after ``SMALL_TABLE_ROWS + 1`` rows) to be
-no larger than ``SMALL_TABLE_ROWS`` is numbered with one ``row_number()``
-window instead: a single task over a proven-small input is cheaper than the
-sampling and checkpoint jobs, and ordering by every column makes the numbering
-repeatable if it is ever recomputed.
 """
 
 from __future__ import annotations
@@ -32,9 +26,6 @@ from mercato.config import checkpoint_root
 
 _POSITION_BITS = 33
 
-# Row bound under which a single window numbers the rows.
-SMALL_TABLE_ROWS = 10_000
-
 
 def assign_dense_keys(
     df: DataFrame,
@@ -43,7 +34,6 @@ def assign_dense_keys(
     start_after: int | Column = 0,
     key_type: str = "int",
     distinct: bool = False,
-    small_rows: int = SMALL_TABLE_ROWS,
 ) -> DataFrame:
     """Add ``key_name`` numbering rows ``start_after + 1, + 2, ...`` by ``natural_key`` ascending.
 
@@ -52,11 +42,6 @@ def assign_dense_keys(
     partition, so this costs no extra shuffle.
     """
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    source = df.dropDuplicates([natural_key]) if distinct else df
-    if small_rows > 0 and source.limit(small_rows + 1).count() <= small_rows:
-        order = [F.col(natural_key)] + [F.col(c) for c in df.columns if c != natural_key]
-        number = F.row_number().over(Window.orderBy(*order))
-        return source.select((base + number).cast(key_type).alias(key_name), *df.columns)
     spark = df.sparkSession
     checkpoint_root(spark)
     ranged = df.repartitionByRange(F.col(natural_key))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from mercato import config as C
 from mercato.functions.calendar import build_dim_date
 from mercato.operators.keys import append_new_keys, assign_dense_keys
+from mercato.sources.tables import is_missing
 from mercato.operators.quality import split_by_rules
 from mercato.plans.messages import first_records
 from mercato.plans.warehouse import (
@@ -79,8 +80,10 @@ class WarehouseLocation:
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
         try:
             return spark.read.parquet(self.table(name))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The published tables as a :class:`Warehouse` (Parquet scans, so columns are pruned)."""

@@ -24,7 +24,6 @@ from mercato import config as C
 from mercato.functions.calendar import build_dim_date
 from mercato.functions.money import to_decimal, to_money
 from mercato.operators.cleaning import clean_customers, clean_products, prepare_orders
-from mercato.operators.joins import broadcast_if_small
 from mercato.operators.keys import append_new_keys, assign_dense_keys
 from mercato.operators.quality import ColumnRule, column_violations, missing_references, split_by_rules
 
@@ -212,9 +211,7 @@ def load_dim_categories(products: DataFrame, load_date: _dt.date = C.DEFAULT_LOA
 
 def product_lookup(products: DataFrame, dim_products: DataFrame, dim_categories: DataFrame) -> DataFrame:
     """One row per product: its cleaned price, product key and category key (NULL when unknown)."""
-    categories = broadcast_if_small(
-        dim_categories.select(F.col("category_name").alias("category"), "category_key")
-    )
+    categories = dim_categories.select(F.col("category_name").alias("category"), "category_key")
     return (
         clean_products(products)
         .select(F.col("_id").alias("product_id"), "category", F.col("price").alias("product_price"))

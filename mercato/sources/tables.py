@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is at the path yet; other errors are real ones."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table from ``folder`` (Parquet)."""
     return spark.read.parquet(table_path(folder, name))

@@ -39,6 +39,7 @@ from mercato.functions.messages import classify, decode_fields, parse_message
 from mercato.functions.timeparse import parse_timestamp
 from mercato.operators.cleaning import first_per_key
 from mercato.schemas import ORDERS, TOPIC_LOG, TOPIC_SCHEMAS, TOPICS
+from mercato.sources.tables import is_missing
 
 POSITION = ["_partition_id", "_offset_id"]
 
@@ -119,8 +120,10 @@ def adaptive_batch(batch: DataFrame) -> DataFrame:
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if is_missing(error):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def _ensure_table(
@@ -129,7 +132,9 @@ def _ensure_table(
     """Create an empty Parquet table at ``path`` unless one is there."""
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         writer = spark.createDataFrame([], schema).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -175,15 +180,21 @@ class LandingStore:
     def landed_from_log(self, spark: SparkSession, topic: str) -> DataFrame:
         return _read_or_empty(spark, self.path(topic), self.schema(topic))
 
+    def records(self, spark: SparkSession, topic: str) -> DataFrame:
+        """Each record landed from the log once, from its lowest position."""
+        return first_per_key(self.landed_from_log(spark, topic), ["_id"], POSITION)
+
     def known_ids(self, spark: SparkSession, topic: str) -> DataFrame:
-        ids = self.landed_from_log(spark, topic).select("_id")
+        """Ids with the position that they landed from; records from before the log have position -1."""
+        ids = self.landed_from_log(spark, topic).select("_id", *POSITION)
         if topic in self.base:
-            ids = ids.unionAll(self.base[topic].select("_id"))
+            before = [F.lit(-1).cast(ids.schema[c].dataType).alias(c) for c in POSITION]
+            ids = ids.unionAll(self.base[topic].select("_id", *before))
         return ids
 
     def all_known_ids(self, spark: SparkSession) -> DataFrame:
-        """``(topic, _id)`` of every record already landed, for all topics."""
-        parts = [self.known_ids(spark, t).select(F.lit(t).alias("topic"), "_id") for t in TOPICS]
+        """``(topic, _id)`` and position of every record already landed, for all topics."""
+        parts = [self.known_ids(spark, t).select(F.lit(t).alias("topic"), "_id", *POSITION) for t in TOPICS]
         out = parts[0]
         for part in parts[1:]:
             out = out.unionAll(part)
@@ -240,19 +251,29 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
     """Land one micro-batch: dead letters, then every topic's unseen records.
 
     The batch is classified once and reduced to the first message per
-    ``(topic, _id)`` once; a single anti join against every known id leaves
-    the new records, and only those are decoded, topic by topic.
+    ``(topic, _id)`` once.  The known ids are first reduced to those that the
+    batch has too, so the batch is the small side of that join.  A record lands
+    if its id is new or if this message has a lower position than the one that
+    landed, so the result doesn't depend on how the log is cut into batches.
+    Only records that land are decoded, topic by topic.
     """
     spark = batch.sparkSession
     classified = classify_batch(adaptive_batch(batch)).persist()
-    new = None
+    first = new = None
     try:
         quarantine_batch(classified, store)
         counts = classified.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"))
         counts = counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         seen = _read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id").distinct()
         counts.join(seen, "batch_id", "left_anti").write.mode("append").parquet(store.batches_path)
-        new = first_good_messages(classified).join(store.all_known_ids(spark), ["topic", "_id"], "left_anti").persist()
+        first = first_good_messages(classified).persist()
+        first.count()  # its size is then known to the planner
+        known = (
+            store.all_known_ids(spark).join(first.select("topic", "_id"), ["topic", "_id"], "left_semi")
+            .groupBy("topic", "_id").agg(F.min(F.struct(*POSITION)).alias("_landed"))
+        )
+        earlier = F.col("_landed").isNull() | (F.struct(*POSITION) < F.col("_landed"))
+        new = first.join(known, ["topic", "_id"], "left").where(earlier).drop("_landed").persist()
         # One row per topic at most: which topics have anything to append.
         present = {r["topic"] for r in new.groupBy("topic").count().collect()}
         for topic in (t for t in TOPICS if t in present):
@@ -260,8 +281,9 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
                 "append"
             ).parquet(store.path(topic))
     finally:
-        if new is not None:
-            new.unpersist()
+        for kept in (new, first):
+            if kept is not None:
+                kept.unpersist()
         classified.unpersist()
 
 
@@ -286,7 +308,7 @@ def landed_records(spark: SparkSession, store: LandingStore) -> DataFrame:
     """``(topic, doc_id, partition_id, offset_id)`` of every record landed from the log."""
     out = None
     for topic in TOPICS:
-        part = store.landed_from_log(spark, topic).select(
+        part = store.records(spark, topic).select(
             F.lit(topic).alias("topic"),
             F.col("_id").alias("doc_id"),
             F.col("_partition_id").alias("partition_id"),
@@ -301,7 +323,7 @@ def batch_summary(spark: SparkSession, store: LandingStore) -> DataFrame:
     messages = _read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id", "topic", "n_messages")
     landed = None
     for topic in TOPICS:
-        part = store.landed_from_log(spark, topic).groupBy(F.col("_batch_id").alias("batch_id")).agg(
+        part = store.records(spark, topic).groupBy(F.col("_batch_id").alias("batch_id")).agg(
             F.count(F.lit(1)).alias("n_landed")
         ).withColumn("topic", F.lit(topic))
         landed = part if landed is None else landed.unionByName(part)
@@ -378,10 +400,9 @@ def orders_batch_to_lake(batch: DataFrame, batch_id: int, lake: OrderLake) -> No
             F.col("_offset_id").alias("offset_id"),
             F.when(F.col("order_date").isNull(), "bad_date").otherwise("out_of_range").alias("reason"),
         ).write.mode("append").parquet(lake.skipped_path)
-        # One file per year and batch: a micro-batch is bounded by the trigger
-        # size, so gathering each year's rows of it in one task is bounded too.
+        # Every task writes the years that it has; no year is gathered in one.
         rows = first.filter(in_range).select(*LAKE_ORDER_SCHEMA.fieldNames())
-        rows.repartition("year").write.mode("append").partitionBy("year").parquet(lake.orders_path)
+        rows.write.mode("append").partitionBy("year").parquet(lake.orders_path)
     finally:
         first.unpersist()
 

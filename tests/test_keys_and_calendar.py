@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 
 from pyspark.sql import functions as F
 
@@ -22,30 +21,27 @@ def _words(n: int) -> list[str]:
     return sorted(set(out))
 
 
-@pytest.mark.parametrize("small_rows", [0, 100_000])
-def test_dense_keys_follow_binary_order(spark, small_rows):
+def test_dense_keys_follow_binary_order(spark):
     words = _words(2000)
     df = spark.createDataFrame([(w, len(w)) for w in reversed(words)], "k string, n int").repartition(7)
-    got = {r["k"]: r["key"] for r in assign_dense_keys(df, "k", "key", small_rows=small_rows).collect()}
+    got = {r["k"]: r["key"] for r in assign_dense_keys(df, "k", "key").collect()}
     expected = {w: i + 1 for i, w in enumerate(sorted(words, key=lambda s: s.encode("utf-8")))}
     assert got == expected
 
 
-@pytest.mark.parametrize("small_rows", [0, 100_000])
-def test_dense_keys_do_not_depend_on_partitioning(spark, small_rows):
+def test_dense_keys_do_not_depend_on_partitioning(spark):
     words = _words(500)
     df = spark.createDataFrame([(w,) for w in words], "k string")
-    a = {r["k"]: r["key"] for r in assign_dense_keys(df.repartition(1), "k", "key", small_rows=small_rows).collect()}
-    b = {r["k"]: r["key"] for r in assign_dense_keys(df.repartition(13), "k", "key", small_rows=small_rows).collect()}
+    a = {r["k"]: r["key"] for r in assign_dense_keys(df.repartition(1), "k", "key").collect()}
+    b = {r["k"]: r["key"] for r in assign_dense_keys(df.repartition(13), "k", "key").collect()}
     assert a == b
 
 
 def test_dense_keys_drop_copies(spark):
     rows = [("b", 1), ("a", 2), ("b", 1), ("c", 3), ("a", 2)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(3)
-    for small_rows in (0, 100):
-        got = sorted(tuple(r) for r in assign_dense_keys(df, "k", "key", distinct=True, small_rows=small_rows).collect())
-        assert got == [(1, "a", 2), (2, "b", 1), (3, "c", 3)]
+    got = sorted(tuple(r) for r in assign_dense_keys(df, "k", "key", distinct=True).collect())
+    assert got == [(1, "a", 2), (2, "b", 1), (3, "c", 3)]
 
 
 def test_new_keys_continue_after_existing(spark):
