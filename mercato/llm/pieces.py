@@ -24,12 +24,11 @@ from mercato.llm import textbytes
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 
-#: Text that is split at once, distinct text in one suffix array, and how many pairs of pieces and how many stretches a
+#: Distinct text in one suffix array, and how many pairs of pieces and how many stretches a
 #: Python worker remembers from earlier batches.
-_TEXT_BYTES = 16 << 20
 _INDEX_CHARS = 1 << 20
 _PAIRS = 500_000
-_STRETCHES = 2_000_000
+_STRETCHES = 1_000_000
 _START = -1
 
 
@@ -301,7 +300,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids")
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
         for batch in batches:
-            for first, last, data, bounds in textbytes.chunks(batch.column("__text"), _TEXT_BYTES):
+            for first, last, data, bounds in textbytes.chunks(batch.column("__text")):
                 rows = batch.slice(first, last - first)
                 flat, at = pieces.encode(data, bounds)
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat, pa.int32()), mask=rows.column("__text").is_null())
