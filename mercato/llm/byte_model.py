@@ -22,7 +22,7 @@ from mercato.llm.tables import written
 
 #: Bytes of the longest context (at most 6), text in a block, and what is added to every word's count in the word model.
 ORDER = 5
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 48 << 20
 ADDED = 0.1
 
 #: The symbol after a text, and what stands before it: a byte that UTF-8 never has.
