@@ -26,7 +26,7 @@ from mercato.config import scratch_path
 from mercato.operators import cleaning
 from mercato.operators.keys import current_max_key
 from mercato.operators.quality import duplicate_keys
-from mercato.plans import approximate, messages, reports
+from mercato.plans import analysis, approximate, messages, reports
 from mercato.plans import warehouse as W
 from mercato.plans.layout import cluster_tables, lookup_column_stats
 from mercato.plans.load import WarehouseLocation, load_star_schema, load_warehouse as _load_warehouse
@@ -95,6 +95,24 @@ approx_distinct_customers_by_city = _report(approximate.approx_distinct_customer
 approx_order_value_quantiles = _report(approximate.approx_order_value_quantiles)
 approx_top_products = _report(approximate.approx_top_products)
 
+revenue_by_category_year_share = _report(analysis.revenue_by_category_year_share)
+
+
+def supplier_brand_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Brands sold without a supplier record in the message log."""
+    return analysis.supplier_brand_coverage(published(spark, folder), read_table(spark, folder, "topic_messages"))
+
+
+def inventory_vs_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose latest inventory count differs from their stock quantity."""
+    return analysis.inventory_vs_stock(read_table(spark, folder, "inventory"), read_table(spark, folder, "products"))
+
+
+def customer_first_order_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between sign-up and first order per sign-up year."""
+    t = landed(spark, folder, ("customers", "products", "purchases"))
+    return analysis.customer_first_order_lag(t["customers"], t["purchases"], t["products"])
+
 
 # -- cleaning ------------------------------------------------------------------
 
