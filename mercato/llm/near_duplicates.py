@@ -6,6 +6,9 @@ documents branch again under further orders; small ones are compared exhaustivel
 probability equal to their similarity, so each tree finds a similar pair with a probability of at least 15/16, and the
 trees are independent.  Token counts only rule out pairs that are far apart; full sets confirm every link.
 
+Documents that still share a large node after all levels are mostly alike.  They are compared in parts that have one
+document in common, which joins most of them; then those outside the node's largest group meet all others, block by block.
+
 Documents with equal sets are one document until the end, so that copies cost nothing here.
 """
 
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm import textbytes
@@ -29,7 +32,7 @@ TREES = 5
 #: Orders for minwise tokens.  Of them, a pair of the least similarity shares fewer than ``LEAST_EQUAL`` once in 10,000.
 TOKENS = 48
 LEAST_EQUAL = 28
-#: Documents that are compared exhaustively, and how often a larger node branches before it is cut into such groups.
+#: Documents that are compared exhaustively, and how often a larger node branches before it is compared in such parts.
 SMALL = 2048
 LEVELS = 6
 
@@ -101,14 +104,54 @@ def _branch(order: int, node=None):
     return F.xxhash64(F.lit(order), token) if node is None else F.xxhash64(node, F.lit(order), token)
 
 
-def nodes(sets: DataFrame) -> DataFrame:
+def _blocks(count: str) -> Column:
+    """How many blocks of about half of ``SMALL`` documents hold ``count`` documents."""
+    return F.ceil(2 * F.col(count) / SMALL)
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
+
+
+def _each(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+
+
+def parts(dense: DataFrame) -> DataFrame:
+    """``node`` and ``doc_id`` for parts of large nodes (``node``, ``doc_id``, ``count``); a node's first document is in all its parts."""
+    first = dense.groupBy("node", "count").agg(F.min("doc_id").alias("doc_id")).select("node", "doc_id", _each(_blocks("count")).alias("part"))
+    rows = dense.select("node", "doc_id", _block(_blocks("count")).alias("part")).union(first)
+    return rows.select(F.xxhash64("node", "part").alias("node"), "doc_id")
+
+
+def blocks_apart(dense: DataFrame, found: DataFrame) -> DataFrame:
+    """``node``, ``doc_id`` and ``known`` for pairs of blocks in which documents of a large node meet those not joined with them yet.
+
+    ``found`` has the components so far.  Only documents outside the node's largest component need to meet all others.
+    """
+    component = F.coalesce("component", "doc_id").alias("component")
+    rows = written(dense.join(found.toDF("doc_id", "component"), "doc_id", "left").select("node", "doc_id", component), "large-node-components")
+    sizes = rows.groupBy("node", "component").count().groupBy("node").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.sum("count").alias("everyone"),
+        (F.sum("count") - F.max("count")).alias("others"),
+    )
+    rows = rows.join(sizes.where("others > 0"), "node").withColumn("known", F.xxhash64("component"))
+    high, wide = _blocks("others"), _blocks("everyone")
+    others = rows.where("component <> largest").select("node", "doc_id", "known", _block(high).alias("i"), _each(wide).alias("j"))
+    everyone = rows.select("node", "doc_id", "known", _each(high).alias("i"), _block(wide).alias("j"))
+    return others.union(everyone).select(F.xxhash64("node", "i", "j").alias("node"), "doc_id", "known")
+
+
+def nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``node``, ``branch``, ``doc_id`` and ``crowded`` for all nodes of 2 to ``SMALL`` documents (``doc_id``, ``tokens``).
 
+    The second table has the nodes that are larger after all levels (``node``, ``doc_id``, ``count``), if there are any.
     ``branch`` is the number of the first branch, or -1 further down.  ``crowded`` has a bit for each first branch where
     the document was in a larger node.
     """
     rows = sets.select("doc_id", F.posexplode(F.array(*map(_branch, range(2 * TREES)))).alias("branch", "node"))
-    small, crowded, spare = None, None, TOKENS - 2 * TREES
+    small, crowded, dense, spare = None, None, None, TOKENS - 2 * TREES
     for level in range(LEVELS + 1):
         sizes = rows.groupBy("node").count().where("count > 1")
         fits = rows.join(sizes.where(F.col("count") <= SMALL), "node").select("node", "branch", "doc_id")
@@ -123,10 +166,10 @@ def nodes(sets: DataFrame) -> DataFrame:
         if level < LEVELS:
             orders = [2 * TREES + (7 * level + i) % spare for i in range(2)]
             rows = large.select("doc_id", "tokens", F.lit(-1).alias("branch"), F.explode(F.array(*[_branch(o, F.col("node")) for o in orders])).alias("node"))
-        else:  # documents that still agree this often: groups by further tokens, so that the nearest stay together
-            part = F.pmod(F.xxhash64(F.substring("tokens", 4 * (TOKENS - 2) + 1, 8)), F.ceil(2 * F.col("count") / SMALL))
-            small = small.unionByName(large.select(F.xxhash64("node", part).alias("node"), F.lit(-1).alias("branch"), "doc_id"))
-    return small.join(crowded, "doc_id", "left").withColumn("crowded", F.coalesce("crowded", F.lit(0).cast("long")))
+        else:
+            dense = large.select("node", "doc_id", "count")
+            small = small.unionByName(parts(dense).withColumn("branch", F.lit(-1)))
+    return small.join(crowded, "doc_id", "left").withColumn("crowded", F.coalesce("crowded", F.lit(0).cast("long"))), dense
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -151,14 +194,15 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _near_pairs(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a node that agree in enough tokens and didn't meet in an earlier branch, the most similar first."""
+    """Pairs of a node that agree in enough tokens and haven't met or been joined before, the most similar first."""
     raw = b"".join(group.column("tokens").to_pylist())
     tokens = np.frombuffer(raw, np.uint32).reshape(-1, TOKENS)
     n, branch, crowded = len(tokens), group.column("branch")[0].as_py(), group.column("crowded").to_numpy()
     sizes, found = group.column("n_shingles").to_numpy(), []
+    known = None if group.column("known").null_count else group.column("known").to_numpy()
     for at in range(0, n, 256):
         equal = np.zeros((min(256, n - at), n), np.uint8)
-        met = np.zeros(equal.shape, bool)
+        met = np.zeros(equal.shape, bool) if known is None else known[at : at + 256, None] == known
         for i in range(TOKENS):
             same = tokens[at : at + 256, i, None] == tokens[None, :, i]
             equal += same
@@ -228,17 +272,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
                 values = pa.Array.from_buffers(pa.large_binary(), last - first, [None, pa.py_buffer(bounds * 8), pa.py_buffer(hashes)])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), values.cast(pa.binary())], ["doc_id", "hashes"])
 
-    members = nodes(classes).join(classes.select("doc_id", "n_shingles", "tokens"), "doc_id").select("node", "branch", "doc_id", "crowded", "n_shingles", "tokens")
-    schema = f"node bigint, branch int, doc_id {kind}, crowded bigint, n_shingles bigint, tokens binary"
-    partnered = written(members.repartition("node").sortWithinPartitions("node").mapInArrow(with_partner, schema), "candidates")
-    # The ids grow with the documents, so they are never broadcast.
-    wanted = docs.select("doc_id", "text").join(partnered.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
-    sets = wanted.mapInArrow(full_sets, f"doc_id {kind}, hashes binary")
-    links = (
-        partnered.join(sets, "doc_id").select("node", "branch", "doc_id", "crowded", "n_shingles", "tokens", "hashes")
-        .repartition("node").sortWithinPartitions("node").mapInArrow(linked, f"a {kind}, b {kind}")
-    )
-    found = components(links)
+    columns = ["node", "branch", "doc_id", "crowded", "known", "n_shingles", "tokens"]
+
+    def links(members: DataFrame) -> DataFrame:
+        """Similar pairs (``a``, ``b``) that connect the documents of each node."""
+        rows = members.join(classes.select("doc_id", "n_shingles", "tokens"), "doc_id").select(columns)
+        schema = f"node bigint, branch int, doc_id {kind}, crowded bigint, known bigint, n_shingles bigint, tokens binary"
+        partnered = written(rows.repartition("node").sortWithinPartitions("node").mapInArrow(with_partner, schema), "candidates")
+        # The ids grow with the documents, so they are never broadcast.
+        wanted = docs.select("doc_id", "text").join(partnered.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+        sets = wanted.mapInArrow(full_sets, f"doc_id {kind}, hashes binary")
+        rows = partnered.join(sets, "doc_id").select(*columns, "hashes")
+        return rows.repartition("node").sortWithinPartitions("node").mapInArrow(linked, f"a {kind}, b {kind}")
+
+    small, dense = nodes(classes)
+    found = components(links(small.withColumn("known", F.lit(None).cast("long"))))
+    if dense is not None:
+        apart = blocks_apart(dense, found).withColumns({"branch": F.lit(-1), "crowded": F.lit(0).cast("long")})
+        found = components(found.toDF("a", "b").union(links(apart)))
     labels = classes.join(found, F.col("doc_id") == F.col("node"), "left").select("f1", "f2", F.coalesce("component", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return own.join(labels, ["f1", "f2"], "left").select(

@@ -60,7 +60,10 @@ def test_exact_duplicates(spark, odd, nothing):
     assert exact_duplicates.exact_duplicates(nothing).count() == 0
 
 
-def test_near_duplicates(spark, odd, nothing):
+@pytest.mark.parametrize("small, levels", [(near_duplicates.SMALL, near_duplicates.LEVELS), (4, 1)])
+def test_near_duplicates(spark, nothing, monkeypatch, small, levels):
+    monkeypatch.setattr(near_duplicates, "SMALL", small)  # nodes of more documents branch, then meet in blocks
+    monkeypatch.setattr(near_duplicates, "LEVELS", levels)
     base = _unique(1, 120)
     texts = [" ".join(base), " ".join([*base, "more"]), " ".join(["MORE", *base]).upper(), " ".join(base[:60] + _unique(2, 60)), *ODD]
     texts += [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in range(0, 120, 9)]
