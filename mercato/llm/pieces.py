@@ -24,9 +24,11 @@ from mercato.llm import textbytes
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 
-#: Distinct text in one suffix array, and how many pairs of pieces and how many stretches a
-#: Python worker remembers from earlier batches.
-_INDEX_CHARS = 1 << 20
+#: Text encoded at once, distinct text in one suffix array, rows decoded at once, and how many pairs of pieces and how
+#: many stretches a Python worker remembers from earlier batches.
+_TEXT_BYTES = 1 << 20
+_INDEX_CHARS = 1 << 18
+_DECODED_ROWS = 512
 _PAIRS = 500_000
 _STRETCHES = 1_000_000
 _START = -1
@@ -300,7 +302,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids")
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
         for batch in batches:
-            for first, last, data, bounds in textbytes.chunks(batch.column("__text")):
+            for first, last, data, bounds in textbytes.chunks(batch.column("__text"), _TEXT_BYTES):
                 rows = batch.slice(first, last - first)
                 flat, at = pieces.encode(data, bounds)
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat, pa.int32()), mask=rows.column("__text").is_null())
@@ -319,8 +321,8 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "deco
         pieces = _pieces(model)
         for batch in batches:
             lists = batch.column(ids)
-            for at in range(0, len(lists), 2048):
-                rows = batch.slice(at, 2048)
+            for at in range(0, len(lists), _DECODED_ROWS):
+                rows = batch.slice(at, _DECODED_ROWS)
                 part = rows.column(ids)
                 sizes = np.nan_to_num(part.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                 texts = pieces.decode(part.flatten().fill_null(-1).to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]))
