@@ -35,6 +35,8 @@ LEAST_EQUAL = 28
 #: Documents that are compared exhaustively, and how often a larger node branches before it is compared in such parts.
 SMALL = 2048
 LEVELS = 6
+#: Candidate pairs that are taken up at once to confirm them.
+PAIRS = 4096
 
 _RNG = np.random.default_rng(4)
 _MASKS = _RNG.integers(0, 1 << 32, TOKENS, dtype=np.uint32)
@@ -210,34 +212,26 @@ def _near_pairs(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 met |= same & ((crowded[at : at + 256, None] >> i) & 1 == 0)
         alike = 100 * np.minimum(sizes[at : at + 256, None], sizes) >= PERCENT * np.maximum(sizes[at : at + 256, None], sizes)
         a, b = np.nonzero((equal >= LEAST_EQUAL) & ~met & alike & (np.arange(at, at + len(equal))[:, None] < np.arange(n)))
-        found.append((a + at, b, equal[a, b]))
-    a, b, equal = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(-equal.astype(np.int16), kind="stable")
-    return a[order], b[order], equal[order]
+        found.append(((a + at).astype(np.int32), b.astype(np.int32), TOKENS - equal[a, b]))
+    a, b, different = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(different, kind="stable")
+    return a[order], b[order]
 
 
 def _links(group: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
     """Similar pairs that connect a node's documents; pairs that are connected already need no look."""
-    a, b, _ = _near_pairs(group)
-    parent, sets, column = list(range(len(group))), {}, group.column("hashes").combine_chunks()
-
-    def top(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
-    def full_set(i: int) -> set:
-        if i not in sets:
-            sets[i] = set(np.frombuffer(column[i].as_buffer(), np.uint64).tolist())
-        return sets[i]
-
-    for i, j in zip(a.tolist(), b.tolist(), strict=True):
-        x, y = top(i), top(j)
-        if x != y:
-            common = len(full_set(i) & full_set(j))
-            if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
-                parent[y] = x
-                yield i, j
+    a, b = _near_pairs(group)
+    top, column = np.arange(len(group)), group.column("hashes")
+    for at in range(0, len(a), PAIRS):
+        some_a, some_b = a[at : at + PAIRS], b[at : at + PAIRS]
+        apart = top[some_a] != top[some_b]
+        for i, j in zip(some_a[apart].tolist(), some_b[apart].tolist(), strict=True):
+            if top[i] != top[j]:
+                x, y = (np.frombuffer(column[k].as_buffer(), np.uint64) for k in (i, j))
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                if 100 * common >= percent * (len(x) + len(y) - common):
+                    top[top == top[j]] = top[i]
+                    yield i, j
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -256,9 +250,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            a, b, _ = _near_pairs(group)
-            if len(a):
-                yield from group.take(pa.array(np.union1d(a, b))).combine_chunks().to_batches()
+            partnered = np.zeros(len(group), bool)
+            for side in _near_pairs(group):
+                partnered[side] = True
+            if partnered.any():
+                yield from group.filter(pa.array(partnered)).combine_chunks().to_batches()
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
