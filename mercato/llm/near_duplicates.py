@@ -2,9 +2,9 @@
 
 A document is the set of its word shingles, with one minwise token for each of a fixed number of random orders.  A tree
 starts with two branches: under one order, documents with the same minwise token share a node.  Nodes with too many
-documents branch again under further orders; small ones are compared exhaustively.  Two sets share a token with a
-probability equal to their similarity, so each tree finds a similar pair with a probability of at least 15/16, and the
-trees are independent.  Token counts only rule out pairs that are far apart; full sets confirm every link.
+documents branch again under two orders drawn from the node itself; small ones are compared exhaustively.  Two sets share a token with a
+probability equal to their similarity, so each tree finds a similar pair with a probability of at least 15/16.  As nodes
+draw their orders separately, a pair that one branch parts can still meet in another.  Token counts only rule out pairs that are far apart; full sets confirm every link.
 
 Documents that still share a large node after all levels are mostly alike.  They are compared in parts that have one
 document in common, which joins most of them; then those outside the node's largest group meet all others, block by block.
@@ -100,10 +100,16 @@ def _kind(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def _branch(order: int, node=None):
+def _branch(order: Column, *node: Column) -> Column:
     """The node that a document goes to under ``order``: its minwise token, below the node where it was."""
-    token = F.substring("tokens", 4 * order + 1, 4)
-    return F.xxhash64(F.lit(order), token) if node is None else F.xxhash64(node, F.lit(order), token)
+    return F.xxhash64(*node, order, F.substring("tokens", 4 * order + 1, 4))
+
+
+def _further_orders(node: Column) -> list[Column]:
+    """Two different orders for a large node, drawn from the node, so that not all nodes part the same documents."""
+    spare, drawn = TOKENS - 2 * TREES, F.xxhash64(node)
+    first, step = F.pmod(drawn, F.lit(spare)), 1 + F.pmod(F.shiftright(drawn, 32), F.lit(spare - 1))
+    return [(2 * TREES + order).cast("int") for order in (first, (first + step) % spare)]
 
 
 def _blocks(count: str) -> Column:
@@ -152,8 +158,8 @@ def nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     ``branch`` is the number of the first branch, or -1 further down.  ``crowded`` has a bit for each first branch where
     the document was in a larger node.
     """
-    rows = sets.select("doc_id", F.posexplode(F.array(*map(_branch, range(2 * TREES)))).alias("branch", "node"))
-    small, crowded, dense, spare = None, None, None, TOKENS - 2 * TREES
+    rows = sets.select("doc_id", F.posexplode(F.array(*[_branch(F.lit(i)) for i in range(2 * TREES)])).alias("branch", "node"))
+    small, crowded, dense = None, None, None
     for level in range(LEVELS + 1):
         sizes = rows.groupBy("node").count().where("count > 1")
         fits = rows.join(sizes.where(F.col("count") <= SMALL), "node").select("node", "branch", "doc_id")
@@ -166,8 +172,8 @@ def nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         if large.isEmpty():
             break
         if level < LEVELS:
-            orders = [2 * TREES + (7 * level + i) % spare for i in range(2)]
-            rows = large.select("doc_id", "tokens", F.lit(-1).alias("branch"), F.explode(F.array(*[_branch(o, F.col("node")) for o in orders])).alias("node"))
+            further = [_branch(order, F.col("node")) for order in _further_orders(F.col("node"))]
+            rows = large.select("doc_id", "tokens", F.lit(-1).alias("branch"), F.explode(F.array(*further)).alias("node"))
         else:
             dense = large.select("node", "doc_id", "count")
             small = small.unionByName(parts(dense).withColumn("branch", F.lit(-1)))

@@ -84,6 +84,20 @@ def test_near_duplicates(spark, nothing, monkeypatch, small, levels):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_similar_documents_meet_in_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL", 160)
+    common = [f"all{i}" for i in range(168)]  # most words are in every document, so that pairs share large nodes
+    texts = [" ".join(common + [f"pair{n // 2}x{i}" for i in range(10)] + [f"own{n}x{i}" for i in range(22)]) for n in range(500)]
+    sets = [set(t.split()) for t in texts]
+    similar = {(i, j) for i, j in itertools.combinations(range(500), 2) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    assert similar == {(i, i + 1) for i in range(0, 500, 2)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    small, dense = near_duplicates.nodes(near_duplicates.sketches(docs, 1).select("doc_id", "tokens"))
+    places = small.select("node", "doc_id") if dense is None else small.select("node", "doc_id").union(dense.select("node", "doc_id"))
+    met = places.groupBy("node", F.floor(F.col("doc_id") / 2).alias("pair")).count().where("count > 1")
+    assert met.select("pair").distinct().count() == len(similar)
+
+
 def test_repeated_passages(spark, odd, nothing):
     shared = _unique(3, 60)
     texts = [_unique(4, 80) + shared + _unique(5, 30), _unique(6, 7) + shared + _unique(7, 90), _unique(8, 50) + shared[:48] + _unique(9, 50), _unique(10, 200)]
