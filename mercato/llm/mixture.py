@@ -128,8 +128,8 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 def mix_sizes(docs: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS) -> DataFrame:
     """How many words the mix takes of each document.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, one row for each row of ``docs`` (``doc_id``,
-    ``source``, ``text``; other columns are ignored).  Documents without words, null texts included, are taken 0 words of.
+    Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``slots`` (where in the schedule its words go, in
+    order), one row for each row of ``docs`` (``doc_id``, ``source``, ``text``; other columns are ignored).  Documents without words, null texts included, are taken 0 words of.
     A null source is a source like others.  The order is drawn from ``seed`` and ``doc_id``, so reruns agree.
     """
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
@@ -147,7 +147,10 @@ def mix_sizes(docs: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS) ->
         pieces.join(schedule(targets, block_words), ["source_no", "block"], "left")
         .withColumn("words", F.when(F.col("slot").isNotNull(), F.greatest(in_block, F.lit(0))).otherwise(0))
         .groupBy("source_no", "place")
-        .agg(*[F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")], F.sum("words").alias("taken"))
+        .agg(
+            *[F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")], F.sum("words").alias("taken"),
+            F.sort_array(F.collect_set(F.when(F.col("words") > 0, F.col("slot")))).alias("slots"),
+        )
         .drop("source_no", "place")
     )
 
@@ -156,13 +159,16 @@ def mix_documents(docs: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS
     """The mix as rows of ``docs``, with all their columns: each document as often as the mix takes its first word.
 
     Whole documents come out, so a source's last document may pass its target.  Documents without words are left out.
+    Rows are in the order of the schedule, within partitions and from one to the next.
     """
     sized = docs.withColumn("__size", word_count(F.col("text")))
     targets = written(source_targets(sized.select("source", F.col("__size").alias("size"))), "targets")
     slim = sized.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", F.col("__size").alias("size"))
     times = F.filter(F.array(F.col("start"), F.col("start") + F.col("source_size")), lambda begin: begin < F.floor("target"))
+    order = ("slot", "source_no", "begin")
     return (
         laid_out(slim.where("size > 0"), targets, seed)
-        .withColumn("block", F.explode(F.transform(times, lambda begin: F.floor(begin / block_words))))
-        .join(schedule(targets, block_words), ["source_no", "block"], "left_semi").select("row.*")
+        .withColumn("begin", F.explode(times)).withColumn("block", F.floor(F.col("begin") / block_words))
+        .join(schedule(targets, block_words), ["source_no", "block"]).select("row", *order)
+        .repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
     )

@@ -186,6 +186,14 @@ def test_mixture(spark, odd, nothing):
     assert sum(t for _, t in total) == pytest.approx(1.5 * sum(s for s, _ in total))
     assert mixture.mix_sizes(odd).count() == len(ODD) and mixture.mix_sizes(nothing).count() == 0
     assert mixture.mix_documents(docs).columns == docs.columns
+    assert all(bool(r["slots"]) == (r["taken"] > 0) for r in rows)
+    mixed = [(r["source"], len(r["text"].split())) for r in mixture.mix_documents(docs, block_words=16).collect()]
+
+    def shares(part):
+        return [sum(n for s, n in part if s == source) / sum(n for _, n in part) for source in sizes]
+
+    for at in range(4):  # each quarter of the rows has about the mix of all
+        assert shares(mixed[at * len(mixed) // 4 : (at + 1) * len(mixed) // 4]) == pytest.approx(shares(mixed), abs=0.05)
 
 
 def test_top_products(spark):
