@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import byte_model, exact_duplicates, language, mixture, near_duplicates, passages, pieces, quality, url_rules, vector_search
+from mercato.llm import byte_model, byte_pairs, exact_duplicates, filter_audit, language, manifest, mixture, near_duplicates, passages, pieces, quality, url_rules, vector_search
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -82,3 +84,33 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language-model score; one in ten is held out from learning."""
     scored = byte_model.score_documents(_table(spark, folder, "documents"), ~held_out(10))
     return scored.withColumn("held_out", held_out(10))
+
+
+def proven_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its proof against the dataset's manifest.
+
+    One document in five arrives with its text in lower case, and is told apart by the root that its proof then gives.
+    """
+    docs = _table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    arrived = manifest.row_digest([*map(F.col, columns[:-1]), F.when(held_out(5), lower).otherwise(F.col("text"))])
+    proven = manifest.proofs(manifest.build(docs, columns, keep={"arrived": arrived}))
+    return proven.withColumn("folded_root", manifest.folded(F.col("arrived"), F.col("proof"))).select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove of all documents, for every language, order and step."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of byte-pair ids, with digests of the ids and of the bytes that they decode to."""
+    vocabulary = byte_pairs.read_vocabulary()
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = byte_pairs.encode(docs, vocabulary, packed="packed")
+    slim = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"))
+    return byte_pairs.decode(slim, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
