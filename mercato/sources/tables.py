@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.config import scratch_path
+
 LANDED_TABLES = ("customers", "products", "inventory", "purchases", "topic_messages")
 
 
@@ -51,6 +53,16 @@ def document_sink(df: DataFrame, path: str, fmt: str = "parquet", options: dict[
     df.write.format(fmt).options(**(options or {})).mode("append").save(path)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of its own under the checkpoint root.
+
+    Unlike cached rows, it isn't computed again when an executor is lost, or when a table that it was read from changes.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, n_rows)``: all rows of each table, repeats included.
 

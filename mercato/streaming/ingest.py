@@ -9,14 +9,14 @@ micro-batch is handled in ``foreachBatch``:
 - per record id, the message with the lowest ``(partition_id, offset_id)``
   in the batch is kept (a grouped ``min``, so a redelivered hot key is reduced
   map-side);
-- ids already landed (in the starting tables or by an earlier batch) are
-  removed with an anti join, so replaying a batch after a failure, restarting
-  the query or re-reading the log adds nothing;
-- the new records are appended to one landing table per topic.
+- landing tables are partitioned by a hash of the record id, and a batch looks
+  its ids up only in the partitions that they fall into, so replaying a batch
+  after a failure, restarting the query or re-reading the log adds nothing;
+- new records are appended to one landing table per topic.  Should a message
+  with a lower position arrive later, its record takes the other's place.
 
-A key always goes to the same broker partition and offsets grow with arrival,
-so the first message of a record to arrive is also the one with the lowest
-position; the landed result does not depend on batch sizes.
+Every table therefore holds one row per id, from the lowest position, however
+the log is cut into batches.
 
 Batches are bounded with ``maxFilesPerTrigger`` (files) or
 ``maxOffsetsPerTrigger`` (brokers).  ``trigger(availableNow=True)`` drains the
@@ -26,10 +26,11 @@ behind.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -38,8 +39,9 @@ from mercato import config as C
 from mercato.functions.messages import classify, decode_fields, parse_message
 from mercato.functions.timeparse import parse_timestamp
 from mercato.operators.cleaning import first_per_key
-from mercato.schemas import ORDERS, TOPIC_LOG, TOPIC_SCHEMAS, TOPICS
-from mercato.sources.tables import is_missing
+from mercato.schemas import ORDERS, TOPIC_LOG, TOPIC_OF_TABLE, TOPIC_SCHEMAS, TOPICS
+from mercato.sources.partitions import finish_replacements, replace_partitions
+from mercato.sources.tables import is_missing, written_once
 
 POSITION = ["_partition_id", "_offset_id"]
 
@@ -144,18 +146,26 @@ def _ensure_table(
 # -- landing -----------------------------------------------------------------
 
 
+KNOWN_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("_id", T.StringType()), T.StructField("id_bucket", T.IntegerType())]
+)
+
+
 @dataclass
 class LandingStore:
     """Landing tables per topic: records present before the log plus those landed from it.
 
     ``base`` maps a topic to the records landed before the log was read (for
-    example the exported customers collection); records landed from the log
-    go to ``root/<topic>`` with the topic's schema plus their log position
-    (``_partition_id``, ``_offset_id``) and the micro-batch that landed them.
+    example the exported customers collection).  Records landed from the log
+    go to ``root/<topic>`` with the topic's schema, their log position
+    (``_partition_id``, ``_offset_id``), the micro-batch that landed them and
+    when it did (``_landed_at``, milliseconds).  These tables, and the ids of
+    ``base``, are partitioned into ``buckets`` by a hash of the id.
     """
 
     root: str
     base: dict[str, DataFrame] = field(default_factory=dict)
+    buckets: int = 16
 
     def path(self, topic: str) -> str:
         return f"{self.root.rstrip('/')}/{topic}"
@@ -168,36 +178,61 @@ class LandingStore:
     def batches_path(self) -> str:
         return f"{self.root.rstrip('/')}/_batches"
 
+    @property
+    def known_path(self) -> str:
+        return f"{self.root.rstrip('/')}/_known"
+
+    def journal(self, topic: str) -> str:
+        return f"{self.root.rstrip('/')}/_replaced/{topic}"
+
     @staticmethod
     def schema(topic: str) -> T.StructType:
         fields = list(TOPIC_SCHEMAS[topic].fields) + [
             T.StructField("_partition_id", T.IntegerType()),
             T.StructField("_offset_id", T.LongType()),
             T.StructField("_batch_id", T.LongType()),
+            T.StructField("_landed_at", T.LongType()),
+            T.StructField("id_bucket", T.IntegerType()),
         ]
         return T.StructType(fields)
 
-    def landed_from_log(self, spark: SparkSession, topic: str) -> DataFrame:
-        return _read_or_empty(spark, self.path(topic), self.schema(topic))
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("_id"), F.lit(self.buckets)).cast("int").alias("id_bucket")
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Finish what a stopped run left half done, and list the ids of ``base`` by bucket, once."""
+        for topic in TOPICS:
+            finish_replacements(spark, self.path(topic), self.journal(topic))
+        try:
+            spark.read.schema(KNOWN_SCHEMA).parquet(self.known_path)
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            ids = spark.createDataFrame([], KNOWN_SCHEMA)
+            for topic, records in self.base.items():
+                ids = ids.unionAll(records.select(F.lit(topic), "_id", self.bucket()))
+            ids.repartition(self.buckets, "id_bucket").write.partitionBy("id_bucket").parquet(self.known_path)
 
     def records(self, spark: SparkSession, topic: str) -> DataFrame:
-        """Each record landed from the log once, from its lowest position."""
-        return first_per_key(self.landed_from_log(spark, topic), ["_id"], POSITION)
-
-    def known_ids(self, spark: SparkSession, topic: str) -> DataFrame:
-        """Ids with the position that they landed from; records from before the log have position -1."""
-        ids = self.landed_from_log(spark, topic).select("_id", *POSITION)
-        if topic in self.base:
-            before = [F.lit(-1).cast(ids.schema[c].dataType).alias(c) for c in POSITION]
-            ids = ids.unionAll(self.base[topic].select("_id", *before))
-        return ids
+        """Each record landed from the log, from its lowest position."""
+        return _read_or_empty(spark, self.path(topic), self.schema(topic))
+
+    def known_ids(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
+        """``(topic, _id)`` and position of every record landed in ``buckets``; those from before the log have position -1."""
+        before = [F.lit(-1).cast("int").alias(POSITION[0]), F.lit(-1).cast("long").alias(POSITION[1])]
+        here = F.col("id_bucket").isin(buckets)
+        out = _read_or_empty(spark, self.known_path, KNOWN_SCHEMA).where(here).select("topic", "_id", *before)
+        for topic in TOPICS:
+            out = out.unionAll(self.records(spark, topic).where(here).select(F.lit(topic), "_id", *POSITION))
+        return out
 
-    def all_known_ids(self, spark: SparkSession) -> DataFrame:
-        """``(topic, _id)`` and position of every record already landed, for all topics."""
-        parts = [self.known_ids(spark, t).select(F.lit(t).alias("topic"), "_id", *POSITION) for t in TOPICS]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionAll(part)
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The landed tables by name: what was there before the log, and what landed from it."""
+        out = {}
+        for name, topic in TOPIC_OF_TABLE.items():
+            columns = TOPIC_SCHEMAS[topic].fieldNames()
+            landed = self.records(spark, topic).select(*columns)
+            out[name] = self.base[topic].select(*columns).unionByName(landed) if topic in self.base else landed
         return out
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
@@ -251,39 +286,43 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
     """Land one micro-batch: dead letters, then every topic's unseen records.
 
     The batch is classified once and reduced to the first message per
-    ``(topic, _id)`` once.  The known ids are first reduced to those that the
-    batch has too, so the batch is the small side of that join.  A record lands
-    if its id is new or if this message has a lower position than the one that
-    landed, so the result doesn't depend on how the log is cut into batches.
+    ``(topic, _id)`` once.  A record lands if its id is new, or if this message
+    has a lower position than the one that landed, whose row it then replaces.
     Only records that land are decoded, topic by topic.
     """
     spark = batch.sparkSession
     classified = classify_batch(adaptive_batch(batch)).persist()
-    first = new = None
+    first = None
     try:
         quarantine_batch(classified, store)
         counts = classified.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"))
         counts = counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         seen = _read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id").distinct()
         counts.join(seen, "batch_id", "left_anti").write.mode("append").parquet(store.batches_path)
-        first = first_good_messages(classified).persist()
-        first.count()  # its size is then known to the planner
+        first = first_good_messages(classified).withColumn("id_bucket", store.bucket()).persist()
+        buckets = [r[0] for r in first.select("id_bucket").distinct().collect()]
         known = (
-            store.all_known_ids(spark).join(first.select("topic", "_id"), ["topic", "_id"], "left_semi")
+            store.known_ids(spark, buckets).join(first.select("topic", "_id"), ["topic", "_id"], "left_semi")
             .groupBy("topic", "_id").agg(F.min(F.struct(*POSITION)).alias("_landed"))
         )
         earlier = F.col("_landed").isNull() | (F.struct(*POSITION) < F.col("_landed"))
-        new = first.join(known, ["topic", "_id"], "left").where(earlier).drop("_landed").persist()
-        # One row per topic at most: which topics have anything to append.
-        present = {r["topic"] for r in new.groupBy("topic").count().collect()}
-        for topic in (t for t in TOPICS if t in present):
-            decode_records(new, topic).withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-                "append"
-            ).parquet(store.path(topic))
+        new = first.join(known, ["topic", "_id"], "left").where(earlier).withColumn("replaces", F.col("_landed").isNotNull()).drop("_landed")
+        new = written_once(new, "batch")  # the landing tables that it was compared with are about to change
+        # One row per topic and bucket at most: which tables have anything to add or to replace.
+        found = new.groupBy("topic", "id_bucket", "replaces").count().collect()
+        added = {"_batch_id": F.lit(batch_id).cast("bigint"), "_landed_at": F.lit(time.time_ns() // 1_000_000)}
+        for topic in (t for t in TOPICS if t in {r.topic for r in found}):
+            columns = store.schema(topic).fieldNames()
+            if any(r.topic == topic and not r.replaces for r in found):
+                rows = decode_records(new.where("NOT replaces"), topic).withColumn("id_bucket", store.bucket()).withColumns(added)
+                rows.select(*columns).write.mode("append").partitionBy("id_bucket").parquet(store.path(topic))
+            if changed := [r.id_bucket for r in found if r.topic == topic and r.replaces]:
+                rows = decode_records(new.where("replaces"), topic).withColumn("id_bucket", store.bucket()).withColumns(added).select(*columns)
+                stay = store.records(spark, topic).where(F.col("id_bucket").isin(changed)).join(rows.select("_id"), "_id", "left_anti")
+                replace_partitions(stay.select(*columns).unionAll(rows), store.path(topic), "id_bucket", changed, store.journal(topic))
     finally:
-        for kept in (new, first):
-            if kept is not None:
-                kept.unpersist()
+        if first is not None:
+            first.unpersist()
         classified.unpersist()
 
 
@@ -295,6 +334,7 @@ def start_landing(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the consumer; with ``available_now`` it drains the log in bounded batches and stops."""
+    store.prepare(spark)
     writer = (
         source.read(spark)
         .writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, store))
@@ -336,7 +376,7 @@ def batch_summary(spark: SparkSession, store: LandingStore) -> DataFrame:
 
 LAKE_ORDER_SCHEMA = T.StructType(
     [f if f.name != "order_date" else T.StructField("order_date", T.TimestampNTZType()) for f in ORDERS.fields]
-    + [T.StructField("year", T.IntegerType())]
+    + [T.StructField("_partition_id", T.IntegerType()), T.StructField("_offset_id", T.LongType()), T.StructField("year", T.IntegerType())]
 )
 SKIPPED_SCHEMA = T.StructType(
     [
@@ -346,11 +386,23 @@ SKIPPED_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("n_orders", T.LongType()),
+        T.StructField("raw_total", T.DoubleType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
 
 
 @dataclass
 class OrderLake:
-    """An order lake fed from the log, with a table of orders taken but not written."""
+    """An order lake fed from the log, with a table of orders taken but not written.
+
+    ``changes`` says by how much each batch changed a year's number and value of orders; that is what running totals
+    follow, since a replaced order leaves its year again.
+    """
 
     root: str
     known_orders: DataFrame | None = None
@@ -365,48 +417,89 @@ class OrderLake:
     def skipped_path(self) -> str:
         return f"{self.root.rstrip('/')}/_skipped"
 
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root.rstrip('/')}/_changes"
+
+    @property
+    def journal(self) -> str:
+        return f"{self.root.rstrip('/')}/_replaced"
+
     def prepare(self, spark: SparkSession) -> None:
+        finish_replacements(spark, self.orders_path, self.journal)
         _ensure_table(spark, self.skipped_path, SKIPPED_SCHEMA)
+        _ensure_table(spark, self.changes_path, CHANGES_SCHEMA)
         _ensure_table(spark, self.orders_path, LAKE_ORDER_SCHEMA, partition_by="year")
 
     def orders(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(LAKE_ORDER_SCHEMA).parquet(self.orders_path)
 
     def skipped(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.skipped_path, SKIPPED_SCHEMA)
+        """Orders that couldn't go in, each once; one that a later message put into the lake is none of them."""
+        return first_per_key(_read_or_empty(spark, self.skipped_path, SKIPPED_SCHEMA), "_id", ["partition_id", "offset_id"]).join(
+            self.orders(spark).select("_id"), "_id", "left_anti"
+        )
 
-    def taken_ids(self, spark: SparkSession) -> DataFrame:
-        ids = self.orders(spark).select("_id").unionAll(self.skipped(spark).select("_id"))
+    def taken(self, spark: SparkSession) -> DataFrame:
+        """Every order taken so far: ``_id``, position (-1 from before the log), and the year and value it has in the lake."""
+        nowhere = [F.lit(None).cast("int").alias("old_year"), F.lit(None).cast("double").alias("old_total")]
+        before = [F.lit(-1).cast("int"), F.lit(-1).cast("long")]
+        ids = self.orders(spark).select("_id", *[F.coalesce(c, b).alias(c) for c, b in zip(POSITION, before, strict=True)], F.col("year").alias("old_year"), F.col("total_price").alias("old_total"))
+        ids = ids.unionAll(_read_or_empty(spark, self.skipped_path, SKIPPED_SCHEMA).select("_id", "partition_id", "offset_id", *nowhere))
         if self.known_orders is not None:
-            ids = ids.unionAll(self.known_orders.select("_id"))
+            ids = ids.unionAll(self.known_orders.select("_id", *before, *nowhere))
         return ids
 
 
-def orders_batch_to_lake(batch: DataFrame, batch_id: int, lake: OrderLake) -> None:
-    """Append the batch's new orders to the lake by year; count the ones that cannot go in."""
+def orders_batch_to_lake(batch: DataFrame, batch_id: int, lake: OrderLake, stream: str = "") -> None:
+    """Put the batch's new orders into the lake by year; count the ones that cannot go in.
+
+    An order whose message has a lower position than the one taken before replaces it, in whichever year that was.
+    ``stream`` names the stream that the batch belongs to, since every stream numbers its own.
+    """
     spark = batch.sparkSession
-    first = first_good_records(adaptive_batch(batch), "orders").join(lake.taken_ids(spark), "_id", "left_anti")
-    first = first.withColumn("order_date", parse_timestamp("order_date")).withColumn(
-        "year", F.year("order_date")
-    ).persist()
+    first = first_good_records(adaptive_batch(batch), "orders").persist()
+    taken = lake.taken(spark).join(first.select("_id"), "_id", "left_semi").groupBy("_id").agg(
+        F.min(F.struct(*POSITION)).alias("_taken"), F.max("old_year").alias("old_year"), F.max("old_total").alias("old_total")
+    )
+    new = first.join(taken, "_id", "left").where(F.col("_taken").isNull() | (F.struct(*POSITION) < F.col("_taken")))
+    in_range = F.coalesce(F.col("year").between(lake.first_year, lake.last_year), F.lit(False))
+    new = (
+        new.withColumn("order_date", parse_timestamp("order_date")).withColumn("year", F.year("order_date"))
+        .withColumn("in_range", in_range).drop("_taken")
+    )
     try:
-        # Skipped orders are written first: should ``first`` be recomputed for
-        # the second write, its lake listing is then still the one it was
-        # planned with, and the anti join drops whatever was already written.
-        in_range = F.coalesce(F.col("year").between(lake.first_year, lake.last_year), F.lit(False))
-        first.filter(~in_range).select(
+        new = written_once(new, "batch")  # the lake that it was compared with is about to change
+        columns = LAKE_ORDER_SCHEMA.fieldNames()
+        # At most one row for each pair of years.
+        found = new.groupBy("in_range", F.when(F.col("in_range"), F.col("year")).alias("year"), "old_year").count().collect()
+        batch_name = f"{stream}#{batch_id}"
+        # What is written first counts: a batch that is replayed finds its orders taken, and its changes noted.
+        if not lake_changes(spark, lake).where(F.col("batch") == batch_name).take(1):
+            come = new.where("in_range").select("year", F.lit(1).alias("n"), F.coalesce("total_price", F.lit(0.0)).alias("t"))
+            go = new.where("old_year IS NOT NULL").select("old_year", F.lit(-1), -F.coalesce("old_total", F.lit(0.0)))
+            changes = come.unionAll(go).groupBy("year").agg(F.sum("n").cast("long").alias("n_orders"), F.sum("t").alias("raw_total"))
+            changes.withColumn("batch", F.lit(batch_name)).coalesce(1).write.mode("append").parquet(lake.changes_path)
+        if changed := sorted({y for r in found if r.old_year is not None for y in (r.old_year, r.year) if y is not None}):
+            rows = new.where("in_range AND old_year IS NOT NULL").select(*columns)
+            stay = lake.orders(spark).where(F.col("year").isin(changed)).join(new.where("old_year IS NOT NULL").select("_id"), "_id", "left_anti")
+            replace_partitions(stay.select(*columns).unionAll(rows), lake.orders_path, "year", changed, lake.journal)
+        new.where("NOT in_range").select(
             "_id",
             F.col("_partition_id").alias("partition_id"),
             F.col("_offset_id").alias("offset_id"),
             F.when(F.col("order_date").isNull(), "bad_date").otherwise("out_of_range").alias("reason"),
         ).write.mode("append").parquet(lake.skipped_path)
         # Every task writes the years that it has; no year is gathered in one.
-        rows = first.filter(in_range).select(*LAKE_ORDER_SCHEMA.fieldNames())
-        rows.write.mode("append").partitionBy("year").parquet(lake.orders_path)
+        new.where("in_range AND old_year IS NULL").select(*columns).write.mode("append").partitionBy("year").parquet(lake.orders_path)
     finally:
         first.unpersist()
 
 
+def lake_changes(spark: SparkSession, lake: OrderLake) -> DataFrame:
+    return _read_or_empty(spark, lake.changes_path, CHANGES_SCHEMA)
+
+
 def start_orders_to_lake(
     spark: SparkSession, source: LogSource, lake: OrderLake, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -414,7 +507,7 @@ def start_orders_to_lake(
     lake.prepare(spark)
     writer = (
         source.read(spark)
-        .writeStream.foreachBatch(lambda df, bid: orders_batch_to_lake(df, bid, lake))
+        .writeStream.foreachBatch(lambda df, bid: orders_batch_to_lake(df, bid, lake, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -436,7 +529,7 @@ TOTALS_LOG_SCHEMA = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("batch_id
 
 
 def merge_totals(batch: DataFrame, batch_id: int, totals_path: str) -> None:
-    """Fold one batch of lake orders into the running totals, once per batch id.
+    """Fold one batch of the lake's changes into the running totals, once per batch id.
 
     The totals are a small table keyed by year; each batch appends the new
     complete totals tagged with its batch id, so a replayed batch finds its
@@ -450,10 +543,7 @@ def merge_totals(batch: DataFrame, batch_id: int, totals_path: str) -> None:
     previous = log.filter(F.col("batch_id") < batch_id)
     latest = previous.agg(F.max("batch_id").alias("batch_id"))
     carried = previous.join(latest, "batch_id").select("year", "n_orders", "raw_total")
-    arrived = batch.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("total_price").alias("raw_total")
-    )
-    merged = carried.unionByName(arrived).groupBy("year").agg(
+    merged = carried.unionByName(batch).groupBy("year").agg(
         F.sum("n_orders").cast("bigint").alias("n_orders"), F.sum("raw_total").alias("raw_total")
     )
     merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(totals_path)
@@ -469,17 +559,17 @@ def start_revenue_by_year(
 ) -> StreamingQuery:
     """Running order count and raw order value per year over orders arriving in the lake.
 
-    The lake is read as a file stream, so every order is seen once (the lake
-    holds each order once), and the stream's checkpoint records which files
+    The lake's changes are read as a file stream, so every order counts once and
+    a replaced one no longer, and the stream's checkpoint records which files
     were consumed.  The running totals themselves live in the small totals
     table (see :func:`merge_totals`), one row per year, so they survive
     restarts without a state store sized by the shuffle width.
     """
-    reader = spark.readStream.schema(LAKE_ORDER_SCHEMA)
+    reader = spark.readStream.schema(CHANGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    orders = reader.parquet(lake.orders_path).select("year", "total_price")
-    writer = orders.writeStream.foreachBatch(lambda df, bid: merge_totals(df, bid, totals_path)).option(
+    changes = reader.parquet(lake.changes_path).drop("batch")
+    writer = changes.writeStream.foreachBatch(lambda df, bid: merge_totals(df, bid, totals_path)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -491,4 +581,4 @@ def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The running totals as last published (those of the latest batch)."""
     log = _read_or_empty(spark, totals_path, TOTALS_LOG_SCHEMA)
     latest = log.agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, "batch_id").select(*TOTALS_SCHEMA.fieldNames())
+    return log.join(latest, "batch_id").where("n_orders > 0").select(*TOTALS_SCHEMA.fieldNames())

@@ -8,6 +8,7 @@ from mercato import jobs
 from mercato.config import scratch_path
 from mercato.functions.messages import classify
 from mercato.schemas import TOPIC_LOG
+from mercato.sources import partitions
 from mercato.streaming import ingest
 
 
@@ -15,14 +16,66 @@ def _message(partition, offset, text):
     return ("categories", partition, offset, b"k", text.encode(), None)
 
 
-@pytest.mark.parametrize("per_trigger", [1, 100])
-def test_lowest_position_lands_whatever_the_batches(spark, per_trigger):
+def _log(spark, rows):
+    """A log of one file for each message, in the order in which they arrive."""
     log = scratch_path(spark, "log")
-    for row in (_message(1, 0, '{"_id": "a", "category_name": "x"}'), _message(0, 50, '{"_id": "a", "category_name": "y"}')):
+    for row in rows:
         spark.createDataFrame([row], TOPIC_LOG).coalesce(1).write.mode("append").parquet(log)
-    store = ingest.LandingStore(scratch_path(spark, "landing"))
-    ingest.start_landing(spark, ingest.LogSource(log, max_per_trigger=per_trigger), store, scratch_path(spark, "checkpoint")).awaitTermination()
-    assert [tuple(r) for r in ingest.landed_records(spark, store).collect()] == [("categories", "a", 0, 50)]
+    return log
+
+
+@pytest.mark.parametrize("per_trigger", [1, 100])
+def test_lowest_position_lands_whatever_the_batches(spark, per_trigger):
+    rows = [_message(1, 0, '{"_id": "a", "category_name": "x"}'), _message(1, 1, '{"_id": "b", "category_name": "stays"}')]
+    rows += [_message(0, 50, '{"_id": "a", "category_name": "y"}'), _message(0, 60, '{"_id": "b", "category_name": 5'), _message(2, 0, '{"_id": "a", "category_name": "z"}')]
+    store = ingest.LandingStore(scratch_path(spark, "landing"), buckets=1)
+    source = ingest.LogSource(_log(spark, rows), max_per_trigger=per_trigger)
+    for _ in range(2):  # reading the log again from its start adds nothing
+        ingest.start_landing(spark, source, store, scratch_path(spark, "checkpoint")).awaitTermination()
+        assert sorted(tuple(r) for r in ingest.landed_records(spark, store).collect()) == [("categories", "a", 0, 50), ("categories", "b", 1, 1)]
+        table = spark.read.parquet(store.path("categories"))  # as it lies there, not as the store reads it
+        assert sorted((r._id, r.category_name) for r in table.collect()) == [("a", "y"), ("b", "stays")]
+
+
+def _order(partition, offset, order_id, date, total):
+    text = f'{{"_id": "{order_id}", "order_date": "{date}", "quantity": {total}, "total_price": {total}}}'
+    return ("orders", partition, offset, b"k", text.encode(), None)
+
+
+@pytest.mark.parametrize("per_trigger", [1, 100])
+def test_orders_sent_again_with_other_values(spark, per_trigger):
+    """Made-up orders that arrive again, changed, from a lower position: in another year, without a valid date, or valid only then."""
+    rows = [_order(1, i, name, "2020-05-05 00:00:00", 1) for i, name in enumerate("abcd")] + [_order(1, 9, "e", "soon", 1)]
+    rows += [_order(0, 0, "a", "2021-05-05 00:00:00", 2), _order(0, 1, "b", "2020-06-06 00:00:00", 3), _order(0, 2, "c", "soon", 4), _order(0, 3, "e", "2022-01-01 00:00:00", 5), _order(2, 0, "d", "2023-01-01 00:00:00", 9)]
+    lake = ingest.OrderLake(scratch_path(spark, "lake"))
+    source = ingest.LogSource(_log(spark, rows), max_per_trigger=per_trigger)
+    totals, checkpoint = scratch_path(spark, "totals"), scratch_path(spark, "totals-checkpoint")
+    for _ in range(2):
+        ingest.start_orders_to_lake(spark, source, lake, scratch_path(spark, "checkpoint")).awaitTermination()
+        ingest.start_revenue_by_year(spark, lake, totals, checkpoint).awaitTermination()
+        table = spark.read.parquet(lake.orders_path)
+        assert sorted((r._id, r.year, r.quantity) for r in table.collect()) == [("a", 2021, 2), ("b", 2020, 3), ("d", 2020, 1), ("e", 2022, 5)]
+        assert [r._id for r in lake.skipped(spark).collect()] == ["c"]
+        assert sorted(tuple(r) for r in ingest.read_totals(spark, totals).collect()) == [(2020, 2, 4.0), (2021, 1, 2.0), (2022, 1, 5.0)]
+
+
+def test_a_replacement_that_stopped_is_finished(spark, monkeypatch):
+    path, journal = scratch_path(spark, "table"), scratch_path(spark, "journal")
+    spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "a int, p int").write.partitionBy("p").parquet(path)
+    copy, copied = partitions._copy, []
+
+    def stops(*args):
+        if copied:
+            raise RuntimeError("stopped")
+        copied.append(copy(*args))
+
+    monkeypatch.setattr(partitions, "_copy", stops)
+    with pytest.raises(RuntimeError):
+        partitions.replace_partitions(spark.read.parquet(path).where("p < 3").selectExpr("a + 10 AS a", "2 AS p"), path, "p", [1, 2], journal)
+    monkeypatch.setattr(partitions, "_copy", copy)
+    assert partitions.finish_replacements(spark, path, journal) == 2
+    assert partitions.finish_replacements(spark, path, journal) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(3, 3), (11, 2), (12, 2)]
 
 
 def test_object_may_repeat_a_field(spark):
