@@ -38,7 +38,7 @@ from mercato.plans.warehouse import (
     PRODUCT_RULES,
     Warehouse,
     _accepted_customers,
-    _first_reason,
+    first_reason,
     customer_candidates,
     fact_candidates,
     first_seen_categories,
@@ -91,7 +91,7 @@ class WarehouseLocation:
         return Warehouse(t["dim_customers"], t["dim_products"], t["dim_categories"], t["dim_date"], t["fact_orders"])
 
 
-def _new_rows(
+def new_rows(
     existing: DataFrame | None, accepted: DataFrame, table: str, columns: list[str], distinct: bool = False
 ) -> DataFrame:
     natural, key, key_type = KEYS[table]
@@ -101,7 +101,7 @@ def _new_rows(
     return append_new_keys(existing, accepted, natural, key, key_type, distinct).select(*columns)
 
 
-def _check_unique(new: dict[str, DataFrame]) -> None:
+def check_unique(new: dict[str, DataFrame]) -> None:
     """Natural and surrogate keys of the rows about to be appended are unique, in one job.
 
     The published rows were checked when they were appended; new rows hold
@@ -175,17 +175,17 @@ def load_star_schema(
     # Candidates and rejects of every dimension.
     cust_ok, cust_rej = _accepted_customers(customer_candidates(customers))
     prod_ok, prod_rej = split_by_rules(product_candidates(products), PRODUCT_RULES)
-    prod_rej = prod_rej.select("product_id", _first_reason(F.col("failed_rules")).alias("reason"))
+    prod_rej = prod_rej.select("product_id", first_reason(F.col("failed_rules")).alias("reason"))
     prod_ok = prod_ok.drop("raw_price", "raw_rating")
     cat_ok, cat_rej = split_by_rules(first_seen_categories(products), CATEGORY_RULES)
-    cat_rej = cat_rej.select("category_name", _first_reason(F.col("failed_rules")).alias("reason"))
+    cat_rej = cat_rej.select("category_name", first_reason(F.col("failed_rules")).alias("reason"))
     days = build_dim_date(spark, *calendar)
 
     existing = {name: loc.read(spark, name) for name in TABLES}
     new = {
-        "dim_customers": _new_rows(existing["dim_customers"], cust_ok.withColumn("end_date", end), "dim_customers", DIM_CUSTOMER_COLUMNS),
-        "dim_products": _new_rows(existing["dim_products"], prod_ok.withColumn("end_date", end), "dim_products", DIM_PRODUCT_COLUMNS),
-        "dim_categories": _new_rows(existing["dim_categories"], cat_ok.withColumn("end_date", end), "dim_categories", DIM_CATEGORY_COLUMNS),
+        "dim_customers": new_rows(existing["dim_customers"], cust_ok.withColumn("end_date", end), "dim_customers", DIM_CUSTOMER_COLUMNS),
+        "dim_products": new_rows(existing["dim_products"], prod_ok.withColumn("end_date", end), "dim_products", DIM_PRODUCT_COLUMNS),
+        "dim_categories": new_rows(existing["dim_categories"], cat_ok.withColumn("end_date", end), "dim_categories", DIM_CATEGORY_COLUMNS),
     }
     new["dim_date"] = days if existing["dim_date"] is None else days.join(
         existing["dim_date"].select("date_key"), "date_key", "left_anti"
@@ -230,12 +230,12 @@ def load_star_schema(
         if strict and any(n_rejected.values()):
             bad = {k: v for k, v in n_rejected.items() if v}
             raise LoadCheckError(f"rejected candidates: {bad}")
-        new["fact_orders"] = _new_rows(existing["fact_orders"], fact_ok, "fact_orders", FACT_COLUMNS, distinct=True)
+        new["fact_orders"] = new_rows(existing["fact_orders"], fact_ok, "fact_orders", FACT_COLUMNS, distinct=True)
     finally:
         candidates.unpersist()
 
     # Checks before publishing.
-    _check_unique({name: new[name] for name in ("dim_customers", "dim_products", "dim_categories", "fact_orders")})
+    check_unique({name: new[name] for name in ("dim_customers", "dim_products", "dim_categories", "fact_orders")})
 
     # Publish: dimensions first, so every fact key already has its row.
     for name in TABLES:

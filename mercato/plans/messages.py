@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from mercato.functions.messages import classify, decode_fields, encode_value
 from mercato.operators.cleaning import first_per_key
 from mercato.schemas import TOPIC_OF_TABLE, TOPIC_SCHEMAS
+from mercato.sources.documents import DocumentCollection
+from mercato.sources.lake import snapshot_parquet
 
 POSITION = ["partition_id", "offset_id"]
 
@@ -75,6 +77,18 @@ def new_records(log: DataFrame, topic: str, landed: DataFrame) -> DataFrame:
     return first_records(log, topic).join(landed.select("_id"), "_id", "left_anti")
 
 
+def append_new_customers(log: DataFrame, collection: DocumentCollection, lake: str) -> DataFrame:
+    """Append the log's new customers to their collection, and replace the lake's snapshot with all of it.
+
+    The first good message of each ``_id`` counts, unless the collection holds that customer already, with whatever
+    values.  Returns the snapshot as it was written; the same messages again change nothing.
+    """
+    collection.append(first_records(log, "customers"), key="_id")
+    path = f"{lake.rstrip('/')}/customers"
+    snapshot_parquet(collection.read(log.sparkSession), path)
+    return log.sparkSession.read.parquet(path)
+
+
 def encode_messages(df: DataFrame, topic: str) -> DataFrame:
     """``(topic, msg_key, msg_value)``: one JSON message per row, keyed by the row's ``_id``.
 

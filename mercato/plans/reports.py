@@ -5,7 +5,8 @@ binary order.  Every report that needs a dimension attribute first reduces the
 fact to one row per dimension key (a grouped aggregate with map-side partial
 sums), then joins the much smaller result to the dimension.  That keeps the
 join input bounded by the dimension's size and absorbs hot keys, such as one
-customer holding a tenth of all orders, before any shuffle.
+customer holding a tenth of all orders, before any shuffle.  Reports that are
+computed together can share these sums: see :mod:`mercato.plans.publish`.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from mercato.plans.warehouse import Warehouse
 TOP_N = 10
 
 
-def _revenue_per(fact: DataFrame, key: str) -> DataFrame:
+def _revenue_per(fact: DataFrame, key: str, sums: DataFrame | None = None) -> DataFrame:
+    """Orders and revenue by one key of the fact, or that part of ``sums`` (``by``, the keys, ``n_orders``, ``revenue``)."""
+    if sums is not None:
+        return sums.filter(F.col("by") == key).select(key, "n_orders", "revenue")
     return fact.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("total_price").alias("revenue")
     )
@@ -35,9 +39,9 @@ def customers_by_city(wh: Warehouse) -> DataFrame:
     return wh.dim_customers.groupBy("city").agg(F.count(F.lit(1)).alias("number_customer"))
 
 
-def revenue_by_city(wh: Warehouse, n: int = TOP_N) -> DataFrame:
+def revenue_by_city(wh: Warehouse, n: int = TOP_N, sums: DataFrame | None = None) -> DataFrame:
     """``(city, revenue)``: the ``n`` cities with the highest revenue (ties by city)."""
-    per_customer = _revenue_per(wh.fact_orders, "customer_key")
+    per_customer = _revenue_per(wh.fact_orders, "customer_key", sums)
     per_city = (
         per_customer.join(wh.dim_customers.select("customer_key", "city"), "customer_key")
         .groupBy("city")
@@ -46,13 +50,15 @@ def revenue_by_city(wh: Warehouse, n: int = TOP_N) -> DataFrame:
     return top_k(per_city, [F.col("revenue").desc(), F.col("city")], n)
 
 
-def top_customers(wh: Warehouse, n: int = TOP_N, placeholder: str = CUSTOMER_NAME_DEFAULT) -> DataFrame:
+def top_customers(
+    wh: Warehouse, n: int = TOP_N, placeholder: str = CUSTOMER_NAME_DEFAULT, sums: DataFrame | None = None
+) -> DataFrame:
     """``(customer_name, total_buy)``: the ``n`` names with the highest spend.
 
     Namesakes form one group; the placeholder name is left out, along with
     any real customer of that name.
     """
-    per_customer = _revenue_per(wh.fact_orders, "customer_key")
+    per_customer = _revenue_per(wh.fact_orders, "customer_key", sums)
     named = wh.dim_customers.filter(F.col("customer_name") != placeholder).select(
         "customer_key", "customer_name"
     )
@@ -67,14 +73,14 @@ def top_customers(wh: Warehouse, n: int = TOP_N, placeholder: str = CUSTOMER_NAM
 # -- orders ------------------------------------------------------------------
 
 
-def orders_by_method(wh: Warehouse) -> DataFrame:
+def orders_by_method(wh: Warehouse, sums: DataFrame | None = None) -> DataFrame:
     """``(method, count_method)``: fact orders per fulfilment method."""
-    return wh.fact_orders.groupBy("method").agg(F.count(F.lit(1)).alias("count_method"))
+    return _revenue_per(wh.fact_orders, "method", sums).select("method", F.col("n_orders").alias("count_method"))
 
 
-def orders_by_payment(wh: Warehouse) -> DataFrame:
+def orders_by_payment(wh: Warehouse, sums: DataFrame | None = None) -> DataFrame:
     """``(payment_method, count_method)``: fact orders per payment method."""
-    return wh.fact_orders.groupBy("payment_method").agg(F.count(F.lit(1)).alias("count_method"))
+    return _revenue_per(wh.fact_orders, "payment_method", sums).select("payment_method", F.col("n_orders").alias("count_method"))
 
 
 def order_share(counts: DataFrame, label: str, count_col: str = "count_method") -> DataFrame:
@@ -150,14 +156,16 @@ def revenue_by_category_month(wh: Warehouse) -> DataFrame:
 # -- products ----------------------------------------------------------------
 
 
-def revenue_by_product(wh: Warehouse, n: int = TOP_N, order_by: str = "name") -> DataFrame:
+def revenue_by_product(
+    wh: Warehouse, n: int = TOP_N, order_by: str = "name", sums: DataFrame | None = None
+) -> DataFrame:
     """``(product_name, total_revenue)`` for the ``n`` greatest product names.
 
     Products sharing a name form one group.  By default the groups kept are
     the ones whose names sort last; ``order_by="revenue"`` keeps the best
     sellers instead (ties by name).
     """
-    per_product = _revenue_per(wh.fact_orders, "product_key")
+    per_product = _revenue_per(wh.fact_orders, "product_key", sums)
     per_name = (
         per_product.join(wh.dim_products.select("product_key", "product_name"), "product_key")
         .groupBy("product_name")

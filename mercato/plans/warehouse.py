@@ -118,7 +118,7 @@ class Warehouse:
     rejects: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _first_reason(failed: Column) -> Column:
+def first_reason(failed: Column) -> Column:
     first = F.element_at(failed, 1)
     return F.concat_ws(":", first.getField("column_name"), first.getField("rule"))
 
@@ -145,7 +145,7 @@ def customer_candidates(customers: DataFrame) -> DataFrame:
 
 def _accepted_customers(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted, rejected = split_by_rules(candidates, CUSTOMER_RULES)
-    rejects = rejected.select("customer_id", _first_reason(F.col("failed_rules")).alias("reason"))
+    rejects = rejected.select("customer_id", first_reason(F.col("failed_rules")).alias("reason"))
     return accepted, rejects
 
 
@@ -181,7 +181,7 @@ def product_candidates(products: DataFrame) -> DataFrame:
 def load_dim_products(products: DataFrame, load_date: _dt.date = C.DEFAULT_LOAD_DATE) -> Loaded:
     """The product dimension, keyed 1..n by ``product_id``, and its rejected candidates."""
     accepted, rejected = split_by_rules(product_candidates(products), PRODUCT_RULES)
-    rejects = rejected.select("product_id", _first_reason(F.col("failed_rules")).alias("reason"))
+    rejects = rejected.select("product_id", first_reason(F.col("failed_rules")).alias("reason"))
     dim = assign_dense_keys(accepted.drop("raw_price", "raw_rating"), "product_id", "product_key")
     return Loaded(dim.withColumn("end_date", _load_date(load_date)).select(*DIM_PRODUCT_COLUMNS), rejects)
 
@@ -201,7 +201,7 @@ def first_seen_categories(products: DataFrame) -> DataFrame:
 def load_dim_categories(products: DataFrame, load_date: _dt.date = C.DEFAULT_LOAD_DATE) -> Loaded:
     """The category dimension, keyed 1..n by ``category_name``, and its rejected categories."""
     accepted, rejected = split_by_rules(first_seen_categories(products), CATEGORY_RULES)
-    rejects = rejected.select("category_name", _first_reason(F.col("failed_rules")).alias("reason"))
+    rejects = rejected.select("category_name", first_reason(F.col("failed_rules")).alias("reason"))
     dim = assign_dense_keys(accepted, "category_name", "category_key")
     return Loaded(dim.withColumn("end_date", _load_date(load_date)).select(*DIM_CATEGORY_COLUMNS), rejects)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato import config as C
 from mercato.operators.cleaning import retype_order_date
+from mercato.sources.documents import DocumentCollection, in_year
 
 SNAPSHOT_TABLES = ("customers", "products", "inventory")
 
@@ -82,10 +83,21 @@ def rewrite_order_year(
     The folder is written directly, so every other year's files are never
     touched, and a year with no orders is left holding no rows.
     """
-    rows = orders_with_year(purchases).filter(F.col("year") == int(year)).drop("year")
+    rows = scan_year_range(retype_order_date(purchases), year)
     rows.write.mode("overwrite").parquet(year_path(lake, year))
 
 
+def extract_order_year(orders: DocumentCollection, lake: str, year: int) -> DataFrame:
+    """Replace one year of the order lake with that year's documents, and return them as they lie there.
+
+    The year's bounds are filters of the document reader.  Repeated documents are all kept; those with other dates or
+    none are left out.  Extracting a year again gives the same, and no other year is touched.
+    """
+    spark = SparkSession.active()
+    rewrite_order_year(orders.read(spark).where(in_year("order_date", year)), lake, year)
+    return read_order_year(spark, lake, year)
+
+
 def year_counts(
     spark: SparkSession, lake: str, first_year: int = C.FIRST_YEAR, last_year: int = C.LAST_YEAR
 ) -> DataFrame:

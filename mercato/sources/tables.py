@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def scan_collection(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     fmt: str = "parquet",
     schema: T.StructType | None = None,
     options: dict[str, str] | None = None,
