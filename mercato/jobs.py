@@ -7,8 +7,8 @@ under the session's checkpoint root unless ``out`` names one; that root is
 shared storage on a cluster.
 
 Report jobs run against a published warehouse.  The warehouse for a folder is
-loaded once per application (by :func:`warehouse_for`), and again when the
-folder's files change; every report reads it back from Parquet.  A report can
+loaded once per application (by :func:`warehouse_for`), and again when a file
+of the folder is added, removed or replaced; every report reads it back from Parquet.  A report can
 also name a published warehouse of its own, and then nothing is loaded.
 """
 
@@ -32,7 +32,7 @@ from mercato.plans.layout import cluster_tables, lookup_column_stats
 from mercato.plans.load import WarehouseLocation, load_star_schema, load_warehouse as _load_warehouse
 from mercato.plans.load import new_customers_from_log, new_orders_from_log
 from mercato.sources import lake as L
-from mercato.sources.tables import read_table, row_counts as _row_counts
+from mercato.sources.tables import file_state, read_table, row_counts as _row_counts, table_path
 from mercato.sources.topics import TopicSink
 
 ENTITY_TABLES = ("customers", "products", "inventory", "purchases")
@@ -51,8 +51,7 @@ def warehouse_for(
     spark: SparkSession, folder: str, load_date: _dt.date = C.DEFAULT_LOAD_DATE
 ) -> tuple[WarehouseLocation, str]:
     """Location of the warehouse (and lake) loaded from ``folder``'s present files in this application."""
-    files = frozenset(f for t in landed(spark, folder).values() for f in t.inputFiles())
-    key = (spark.sparkContext.applicationId, folder, str(load_date), hash(files))
+    key = (spark.sparkContext.applicationId, folder, str(load_date), file_state(spark, [table_path(folder, n) for n in ENTITY_TABLES]))
     if key not in _PUBLISHED:
         lake = scratch_path(spark, "lake")
         root = scratch_path(spark, "warehouse")
@@ -110,8 +109,8 @@ def inventory_vs_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_first_order_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Days between sign-up and first order per sign-up year."""
-    t = landed(spark, folder, ("customers", "products", "purchases"))
-    return analysis.customer_first_order_lag(t["customers"], t["purchases"], t["products"])
+    t = landed(spark, folder, ("customers", "purchases"))
+    return analysis.customer_first_order_lag(t["customers"], t["purchases"])
 
 
 # -- cleaning ------------------------------------------------------------------

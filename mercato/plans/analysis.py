@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.timeparse import parse_timestamp
-from mercato.operators.cleaning import clean_customers, clean_orders
-from mercato.plans.messages import first_records
+from mercato.operators.cleaning import clean_customers, prepare_orders
+from mercato.plans.messages import decoded_messages
 from mercato.plans.warehouse import Warehouse
 
 
@@ -28,9 +28,12 @@ def inventory_vs_stock(inventory: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def supplier_brand_coverage(wh: Warehouse, log: DataFrame) -> DataFrame:
-    """Brands in the fact that no record of the suppliers topic names, with what depends on them."""
+    """Brands in the fact that no record of the suppliers topic names, with what depends on them.
+
+    Every good message counts: a supplier that is sent again under another name covers both.
+    """
     per_product = wh.fact_orders.groupBy("product_key").agg(F.count("*").alias("n"), F.sum("total_price").alias("revenue"))
-    supplied = first_records(log, "suppliers").select(F.col("name").alias("brand"))
+    supplied = decoded_messages(log, "suppliers").select(F.col("name").alias("brand")).distinct()
     return (
         per_product.join(wh.dim_products.select("product_key", "brand"), "product_key")
         .groupBy("brand").agg(F.count("*").alias("n_products"), F.sum("n").alias("n_orders"), F.sum("revenue").cast("decimal(25,2)").alias("revenue"))
@@ -52,11 +55,11 @@ def revenue_by_category_year_share(wh: Warehouse) -> DataFrame:
     return revenue.select("year", "category_name", "revenue", share.alias("share_pct"), rank.alias("revenue_rank"))
 
 
-def customer_first_order_lag(customers: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+def customer_first_order_lag(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Days from sign-up to the first order per sign-up year, and how many orders came before their customer signed up."""
     signed = clean_customers(customers).where("create_at IS NOT NULL").select(F.col("_id").alias("customer_id"), F.col("create_at").alias("signup"))
     day = F.to_date("order_date")
-    days = clean_orders(purchases, products).groupBy("customer_id", day.alias("day")).agg(F.count("*").alias("n"))
+    days = prepare_orders(purchases).dropDuplicates(["order_id"]).groupBy("customer_id", day.alias("day")).agg(F.count("*").alias("n"))
     early = F.sum(F.when(F.col("day") < F.col("signup"), F.col("n")).otherwise(0))
     buyers = days.join(signed, "customer_id").groupBy("customer_id").agg(F.min("day").alias("first"), F.sum("n").alias("n"), early.alias("early"))
     none = F.lit(0).cast("long")

@@ -63,6 +63,13 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_state(spark: SparkSession, paths: list[str]) -> tuple:
+    """Number, size and a digest of the files below ``paths``; any change to a file gives another result."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(each)).first())
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, n_rows)``: all rows of each table, repeats included.
 
