@@ -34,9 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's SentencePiece ids, and whether they decode to that text."""
-    model = pieces.read_model()
-    decoded = pieces.decode(pieces.encode(docs, model), model)
-    return decoded.withColumn("exact", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    encoded = pieces.encode(docs, pieces.read_model(), decoded="decoded")
+    return encoded.withColumn("exact", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

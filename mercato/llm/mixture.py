@@ -161,14 +161,19 @@ def mix_documents(docs: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS
     Whole documents come out, so a source's last document may pass its target.  Documents without words are left out.
     Rows are in the order of the schedule, within partitions and from one to the next.
     """
-    sized = docs.withColumn("__size", word_count(F.col("text")))
-    targets = written(source_targets(sized.select("source", F.col("__size").alias("size"))), "targets")
-    slim = sized.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", F.col("__size").alias("size"))
+    # Places are worked out without the texts, which then join them once.  Rows that are equal in all columns share a key.
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in docs.columns])  # hashes pass over them
+    keys = {"__a": F.xxhash64(nulls, *docs.columns), "__b": F.xxhash64(F.lit(seed), nulls, *docs.columns)}
+    slim = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *[k.alias(n) for n, k in keys.items()]), "sizes")
+    targets = written(source_targets(slim), "targets")
     times = F.filter(F.array(F.col("start"), F.col("start") + F.col("source_size")), lambda begin: begin < F.floor("target"))
     order = ("slot", "source_no", "begin")
-    return (
+    places = (
         laid_out(slim.where("size > 0"), targets, seed)
         .withColumn("begin", F.explode(times)).withColumn("block", F.floor(F.col("begin") / block_words))
-        .join(schedule(targets, block_words), ["source_no", "block"]).select("row", *order)
-        .repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
+        .join(schedule(targets, block_words), ["source_no", "block"]).select("__a", "__b", F.struct(*order).alias("__at"))
     )
+    same = Window.partitionBy("__a", "__b").orderBy("__a")
+    texts = docs.withColumns(keys).withColumn("__copy", F.row_number().over(same)).where("__copy = 1")
+    mixed = written(places, "places").join(texts, ["__a", "__b"])
+    return mixed.repartitionByRange("__at").sortWithinPartitions("__at").select(*docs.columns)

@@ -292,12 +292,14 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the ids of the whole ``text`` in column ``ids`` (replaced if it exists).
 
-    Null texts have null ids and empty texts none.  The character that stands for blanks in pieces counts as a blank.
+    ``decoded`` names a further column with the text that the ids decode to.  Null texts have null ids and empty texts
+    none.  The character that stands for blanks in pieces counts as a blank.
     """
-    other = [c for c in docs.columns if c != ids]
+    added = [ids, *([decoded] if decoded else [])]
+    other = [c for c in docs.columns if c not in added]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
@@ -306,11 +308,16 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids")
                 rows = batch.slice(first, last - first)
                 flat, at = pieces.encode(data, bounds)
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat, pa.int32()), mask=rows.column("__text").is_null())
-                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in other], lists], [*other, ids])
+                columns = [lists]
+                if decoded:
+                    missing = rows.column("__text").is_null().to_numpy(zero_copy_only=False)
+                    columns.append(pa.array(pieces.decode(flat, at), pa.string(), mask=missing))
+                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in other], *columns], [*other, *added])
 
     plain = F.replace(F.col(text), F.lit(SPACE), F.lit(" "))
     ready = docs.select(*other, F.when(F.length(text) > 0, F.concat(F.lit(" "), plain)).otherwise(F.col(text)).alias("__text"))
-    return ready.mapInArrow(apply, _with(docs.select(*other), ids, T.ArrayType(T.IntegerType())))
+    schema = _with(docs.select(*other), ids, T.ArrayType(T.IntegerType()))
+    return ready.mapInArrow(apply, schema.add(decoded, T.StringType()) if decoded else schema)
 
 
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -68,7 +68,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def _power(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
-        have = np.full(max(n, min(2 * n, CHUNK_BYTES + 1)), base, np.uint64)
+        have = np.full(max(1, n, min(2 * n, CHUNK_BYTES + 1)), base, np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
         if n <= CHUNK_BYTES + 1:
