@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from mercato.llm import textbytes
 from mercato.llm.tables import written
 
-#: Bytes of the longest context (at most 6), text in a block, and what is added to every word's count in the word model.
+#: Bytes of the longest context (at most 6), text in a block and of that scored at once, and what is added to every word's count in the word model.
 ORDER = 5
 BLOCK_BYTES = 48 << 20
+SCORED_BYTES = 1 << 20
 ADDED = 0.1
 
 #: The symbol after a text, and what stands before it: a byte that UTF-8 never has.
@@ -54,13 +55,16 @@ def strings(text: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
     return out
 
 
-def _parts(column: pa.ChunkedArray, order: int):
-    """Texts in small groups: their rows, word hashes with row bounds, and symbol strings with row starts."""
-    for first, last, data, bounds in textbytes.chunks(column):
-        data = textbytes.LOWER[data]
-        starts, ends, rows = textbytes.words(data, bounds)
-        text, begins = symbols(data, starts, ends, rows)
-        yield slice(first, last), textbytes.span_hashes(data, starts, ends).view(np.int64), rows, strings(text, begins, order), begins
+def _parts(column: pa.ChunkedArray, order: int, limit: int = textbytes.CHUNK_BYTES):
+    """Texts in groups of ``limit`` bytes: their rows, word hashes with row bounds, and symbol strings with row starts."""
+    before = 0
+    for chunk in column.chunks:  # joined, they would take the block's size again
+        for first, last, data, bounds in textbytes.chunks(chunk, limit):
+            data = textbytes.LOWER[data]
+            starts, ends, rows = textbytes.words(data, bounds)
+            text, begins = symbols(data, starts, ends, rows)
+            yield slice(before + first, before + last), textbytes.span_hashes(data, starts, ends).view(np.int64), rows, strings(text, begins, order), begins
+        before += len(chunk)
 
 
 def _counts(keys: np.ndarray, learn: np.ndarray) -> pd.Series:
@@ -68,6 +72,12 @@ def _counts(keys: np.ndarray, learn: np.ndarray) -> pd.Series:
     return pd.Series(np.bincount(codes, learn, len(found)), found)
 
 
+def _looked_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """The values of ``keys``, all of which are known; each different one is searched for once."""
+    codes, found = pd.factorize(keys)
+    return known[1][np.searchsorted(known[0], found)][codes]
+
+
 def _sums(x: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(x)])[bounds])
 
@@ -163,16 +173,18 @@ def score_documents(docs: DataFrame, learn_from: Column, order: int = ORDER) ->
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
         word, keys, value = (known.column(c).to_numpy() for c in ("word", "key", "value"))
-        places = {w: (pd.Index(keys[word == w]), value[word == w]) for w in (True, False)}
+        by_key, places = np.argsort(keys), {}
+        for w in (True, False):
+            own = by_key[word[by_key] == w]
+            places[w] = keys[own], value[own]
+        del word, keys, value, by_key, own
         out = []
-        for at, hashes, rows, strings_, begins in _parts(block.column("text"), order):
-            index, n = places[True]
-            n = n[index.get_indexer(hashes)]
-            index, logs = places[False]
+        for at, hashes, rows, strings_, begins in _parts(block.column("text"), order, SCORED_BYTES):
+            n = _looked_up(places[True], hashes)
             out.append(pa.table({
                 "doc_id": block.column("doc_id")[at], "n_tokens": np.diff(rows) + 1, "n_known": _sums(n > 0, rows).astype(np.int64) + (ends > 0),
                 "train_tokens": np.full(len(begins), total, np.int64), "base_score": _sums(base(n), rows) + base(ends),
-                "score": np.add.reduceat(logs[index.get_indexer(strings_)], begins),
+                "score": np.add.reduceat(_looked_up(places[False], strings_), begins),
             }))
         return pa.concat_tables(out)
 
