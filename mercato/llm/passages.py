@@ -25,7 +25,7 @@ SEED_WORDS = 5
 STRETCH = 21
 #: Words between the starts of the passages that are compared around a suffix.
 STEP = 5
-_AROUND = ("before", "after", "words_after")
+_AROUND = ("before", "after")
 COMPARED_WORDS = PASSAGE_WORDS - STEP + 1
 SUFFIX_WORDS = PASSAGE_WORDS - STRETCH + 1
 
@@ -72,39 +72,47 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, tuple[n
 
 
 def _neighbours(words: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """A byte for each of the ``STEP - 1`` words before and after the compared ones, the nearest lowest, and how many follow."""
-    code = np.concatenate([np.zeros(STEP, np.int32), (words & np.uint64(255)).astype(np.int32), np.zeros(STEP, np.int32)])
+    """16 bits for each of the ``STEP - 1`` words before and after the compared ones, the nearest lowest; ends have bits of their own."""
+    known = (words >> np.uint64(40)).astype(np.uint16)
+    ends = np.arange(1, STEP + 1, dtype=np.uint16)
+    code = np.concatenate([ends, known, ends]).astype(np.uint64)
     begin = begin + STEP
-    before, after = np.zeros((2, len(begin)), np.int32)
+    before, after = np.zeros((2, len(begin)), np.uint64)
     for i in range(STEP - 1):
-        before |= code[begin - 1 - i] << (8 * i)
-        after |= code[begin + COMPARED_WORDS + i] << (8 * i)
-    return np.stack([before, after, np.minimum(len(words) + STEP - begin - COMPARED_WORDS, STEP - 1).astype(np.int32)])
+        before |= code[begin - 1 - i] << np.uint64(16 * i)
+        after |= code[begin + COMPARED_WORDS + i] << np.uint64(16 * i)
+    return np.stack([before, after]).view(np.int64)
 
 
-def _confirmed(short: DataFrame, passages: DataFrame) -> DataFrame:
-    """Spans of ``short`` of which a full passage repeats: the missing words before and after agree with another place."""
+def _extended(passages: DataFrame) -> DataFrame:
+    """How far the compared words repeat to either side, for each different surrounding of theirs.
+
+    Returns ``name``, ``before``, ``after``, ``most`` and ``least`` (words to the left that belong to a full passage which is
+    found elsewhere too: the most of any such passage, and the fewest) and ``first_doc_id``.  A passage of full length
+    takes some words on the left and the rest on the right, and both must agree with one other place.
+    """
     missing = STEP - 1
+    mask = lambda n: (1 << 16 * n) - 1 if n < 4 else -1
+    around = written(passages.groupBy("name", *_AROUND).agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.min("room").alias("room"), F.min("room_after").alias("room_after")), "surroundings")
+    often = around.groupBy("name").agg(F.sum("n").alias("all")).where("all > 1").select("name")
     sides = F.explode(F.array(*[
-        F.when(
-            (F.col("start") >= left) & (F.col("words_after") >= missing - left),
-            F.struct(F.lit(left).alias("left"), F.col("before").bitwiseAND((1 << 8 * left) - 1 if left < 4 else -1).alias("b"), F.col("after").bitwiseAND((1 << 8 * (missing - left)) - 1 if left else -1).alias("a")),
-        )
+        F.when((F.col("room") >= left) & (F.col("room_after") >= missing - left), F.struct(F.lit(left).alias("left"), F.col("before").bitwiseAND(mask(left)).alias("b"), F.col("after").bitwiseAND(mask(missing - left)).alias("a")))
         for left in range(STEP)
     ]))
-    whole = passages.join(short.select("name").distinct(), "name", "left_semi").withColumn("side", sides).where("side IS NOT NULL")
-    again = whole.groupBy("name", "side").count().where("count > 1")
-    places = whole.join(again, ["name", "side"], "left_semi").select("doc_id", "start").distinct()
-    return short.join(places, ["doc_id", "start"], "left_semi").select("doc_id", "span").distinct()
+    each = written(around.join(often, "name", "left_semi").withColumn("side", sides).where("side IS NOT NULL").select("name", *_AROUND, "n", "first", "side"), "sides")
+    again = each.groupBy("name", "side").agg(F.sum("n").alias("times"), F.min("first").alias("first_doc_id")).where("times > 1").drop("times")
+    return each.join(again, ["name", "side"]).groupBy("name", *_AROUND).agg(
+        F.max("side.left").alias("most"), F.min("side.left").alias("least"), F.min("first_doc_id").alias("first_doc_id")
+    )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages that occur more than once, in other documents or in the same one.
 
     Returns ``doc_id``, ``start`` and ``end`` (word numbers from 0, the end not included), ``words`` and ``first_doc_id``,
-    the smallest id that has a part of the passage; a document whose span begins there first has its own id.  Every
-    passage of at least ``PASSAGE_WORDS`` words that repeats word for word is covered, up to ``STEP - 1`` words at its ends;
-    shorter repeats are not reported.  Blanks and line breaks between words don't matter;
+    the smallest id that has a part of the passage; a document whose span begins there first has its own id.  The
+    spans hold exactly the words of passages of ``PASSAGE_WORDS`` words that repeat word for word; passages that overlap or
+    touch make one span.  Shorter repeats are not reported, also where several of them overlap.  Blanks and line breaks between words don't matter;
     case and punctuation do.  Null and short texts have no passages.  Rows that repeat an id count as one document if
     their texts are equal; columns other than ``doc_id`` and ``text`` are ignored.
     """
@@ -129,11 +137,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 rows.append(np.full(len(begin), i))
                 starts.append(begin)
                 names.append(_named(spans, begin, COMPARED_WORDS))
-                around.append(_neighbours(words, begin))
+                room = np.minimum([begin, len(words) - begin - COMPARED_WORDS], STEP - 1)
+                around.append(np.concatenate([_neighbours(words, begin), room]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(names)), *map(pa.array, np.concatenate(around, 1))],
-                    ["doc_id", "start", "name", *_AROUND],
+                    ["doc_id", "start", "name", *_AROUND, "room", "room_after"],
                 )
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -141,24 +150,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = kept.groupBy("name").count().where("count > 1").select("name")
     wanted = kept.join(shared, "name", "left_semi").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     passages = written(
-        texts.join(wanted.hint("merge"), "doc_id").mapInArrow(compared, f"doc_id {doc_id}, start int, name bigint, before int, after int, words_after int"), "passages"
-    )
-    repeated = passages.groupBy("name").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1")
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    places = written(
-        passages.join(repeated, "name").select("doc_id", "start", "name", "first_doc_id")
-        .withColumn("new", F.coalesce(F.col("start") > F.lag("start").over(in_order) + COMPARED_WORDS, F.lit(True)))
-        .withColumn("span", F.sum(F.col("new").cast("int")).over(in_order)).drop("new"),
-        "repeated-passages",
+        texts.join(wanted.hint("merge"), "doc_id").mapInArrow(compared, f"doc_id {doc_id}, start int, name bigint, before bigint, after bigint, room bigint, room_after bigint"), "passages"
     )
-    spans = (
-        places.groupBy("doc_id", "span")
-        .agg(F.min("start").alias("start"), (F.max("start") + COMPARED_WORDS).alias("end"), F.min("first_doc_id").alias("first_doc_id"))
-        .withColumn("words", F.col("end") - F.col("start"))
+    found = written(_extended(passages), "extended")
+    places = (
+        passages.join(found, ["name", *_AROUND])
+        .select("doc_id", (F.col("start") - F.col("most")).alias("start"), (F.col("start") - F.col("least") + PASSAGE_WORDS).alias("end"), "first_doc_id")
     )
-    short = spans.where(F.col("words") < PASSAGE_WORDS).select("doc_id", "span")
-    confirmed = _confirmed(places.join(short, ["doc_id", "span"], "left_semi"), passages).withColumn("whole", F.lit(True))
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    furthest = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.join(confirmed, ["doc_id", "span"], "left").where((F.col("words") >= PASSAGE_WORDS) | F.col("whole"))
-        .select("doc_id", "start", "end", "words", "first_doc_id")
+        places.withColumn("new", F.coalesce(F.col("start") > furthest, F.lit(True)))
+        .withColumn("span", F.sum(F.col("new").cast("int")).over(in_order))
+        .groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
+        .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("words"), "first_doc_id")
     )

@@ -98,15 +98,40 @@ def test_similar_documents_meet_in_a_crowd(spark, monkeypatch):
     assert met.select("pair").distinct().count() == len(similar)
 
 
+def _repeated_words(texts: dict[int, str]) -> set[tuple[int, int, int]]:
+    """Runs of words that belong to a repeated passage of 50, by comparing all passages."""
+    seen: Counter = Counter()
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
+    for w in words.values():
+        seen.update(tuple(w[at : at + 50]) for at in range(len(w) - 49))
+    runs = set()
+    for i, w in words.items():
+        end = start = -1
+        for at in range(len(w) - 49):
+            if seen[tuple(w[at : at + 50])] > 1:
+                if at > end:
+                    runs |= {(i, start, end)} if end > 0 else set()
+                    start = at
+                end = at + 50
+        runs |= {(i, start, end)} if end > 0 else set()
+    return runs
+
+
 def test_repeated_passages(spark, odd, nothing):
-    shared = _unique(3, 60)
-    texts = [_unique(4, 80) + shared + _unique(5, 30), _unique(6, 7) + shared + _unique(7, 90), _unique(8, 50) + shared[:48] + _unique(9, 50), _unique(10, 200)]
-    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)] + [(9, None)], "doc_id long, text string")
-    got = {r["doc_id"]: r for r in passages.repeated_passages(docs).collect()}
-    assert set(got) == {0, 1} or set(got) == {0, 1, 2} and got[2]["words"] >= 50
-    for i, start in ((0, 80), (1, 7)):
-        assert start <= got[i]["start"] <= start + 4 and start + 56 <= got[i]["end"] <= start + 60 and got[i]["first_doc_id"] == 0
-    assert {r["doc_id"] for r in passages.repeated_passages(odd).collect()} == {7, 8}
+    shared = [_unique(seed, 49 + seed % 5) for seed in range(20, 40)]
+    texts: dict[int, str] = {0: " ".join(_unique(4, 80) + shared[3] + _unique(5, 30)), 1: "\n".join(_unique(6, 7) + shared[3] + _unique(7, 90)), 2: "", 3: " ".join(shared[1] * 2)}
+    # One stretch of 49 words shared with each of two others, the two overlapping: no passage of 50 repeats.
+    long = _unique(8, 120)
+    texts |= {10: " ".join(long), 11: " ".join(_unique(9, 30) + long[20:69] + _unique(10, 30)), 12: " ".join(_unique(11, 30) + long[50:99] + _unique(12, 30))}
+    pick = random.Random(9)
+    for i in range(20, 60):
+        parts = [pick.choice(shared)[pick.randint(0, 3) :] if pick.random() < 0.6 else _unique(100 + i * 7 + k, pick.randint(1, 30)) for k in range(5)]
+        texts[i] = " ".join(w for part in parts for w in part)
+    docs = spark.createDataFrame([(i, t, "old") for i, t in texts.items()] + [(99, None, "old")], "doc_id long, text string, name string")
+    got = passages.repeated_passages(docs).collect()
+    assert {(r["doc_id"], r["start"], r["end"]) for r in got} == _repeated_words(texts)
+    assert all(r["words"] == r["end"] - r["start"] and r["first_doc_id"] <= r["doc_id"] for r in got)
+    assert {(r["doc_id"], r["start"], r["end"]) for r in passages.repeated_passages(odd).collect()} == {(7, 0, 400), (8, 0, 400)}
     assert passages.repeated_passages(nothing).count() == 0
 
 
