@@ -25,7 +25,6 @@ SEED_WORDS = 5
 STRETCH = 21
 #: Words between the starts of the passages that are compared around a suffix.
 STEP = 5
-_AROUND = ("before", "after")
 COMPARED_WORDS = PASSAGE_WORDS - STEP + 1
 SUFFIX_WORDS = PASSAGE_WORDS - STRETCH + 1
 
@@ -71,39 +70,35 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, tuple[n
             yield first + int(i), own, spans, at, _named(spans, at, SUFFIX_WORDS)
 
 
-def _neighbours(words: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """16 bits for each of the ``STEP - 1`` words before and after the compared ones, the nearest lowest; ends have bits of their own."""
-    known = (words >> np.uint64(40)).astype(np.uint16)
-    ends = np.arange(1, STEP + 1, dtype=np.uint16)
-    code = np.concatenate([ends, known, ends]).astype(np.uint64)
-    begin = begin + STEP
-    before, after = np.zeros((2, len(begin)), np.uint64)
-    for i in range(STEP - 1):
-        before |= code[begin - 1 - i] << np.uint64(16 * i)
-        after |= code[begin + COMPARED_WORDS + i] << np.uint64(16 * i)
-    return np.stack([before, after]).view(np.int64)
+def _full_passages(spans: tuple[np.ndarray, np.ndarray], words: int, begin: np.ndarray) -> np.ndarray:
+    """The passages of full length around the compared words: 12 bits of the name of each, by its words to the left; 0 where the text ends."""
+    out = np.zeros(len(begin), np.int64)
+    for left in range(STEP):
+        inside = np.flatnonzero((begin >= left) & (begin - left + PASSAGE_WORDS <= words))
+        names = _named(spans, begin[inside] - left, PASSAGE_WORDS)
+        out[inside] |= (names.view(np.uint64) % np.uint64(4095) + np.uint64(1)).astype(np.int64) << (12 * left)
+    return out
 
 
 def _extended(passages: DataFrame) -> DataFrame:
     """How far the compared words repeat to either side, for each different surrounding of theirs.
 
-    Returns ``name``, ``before``, ``after``, ``most`` and ``least`` (words to the left that belong to a full passage which is
-    found elsewhere too: the most of any such passage, and the fewest) and ``first_doc_id``.  A passage of full length
-    takes some words on the left and the rest on the right, and both must agree with one other place.
+    Returns ``name``, ``full``, ``most`` and ``least`` (of the passages of full length that are found elsewhere too: the most
+    and the fewest words to the left of the compared ones), and ``first_doc_id``.
     """
-    missing = STEP - 1
-    mask = lambda n: (1 << 16 * n) - 1 if n < 4 else -1
-    around = written(passages.groupBy("name", *_AROUND).agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.min("room").alias("room"), F.min("room_after").alias("room_after")), "surroundings")
-    often = around.groupBy("name").agg(F.sum("n").alias("all")).where("all > 1").select("name")
-    sides = F.explode(F.array(*[
-        F.when((F.col("room") >= left) & (F.col("room_after") >= missing - left), F.struct(F.lit(left).alias("left"), F.col("before").bitwiseAND(mask(left)).alias("b"), F.col("after").bitwiseAND(mask(missing - left)).alias("a")))
-        for left in range(STEP)
-    ]))
-    each = written(around.join(often, "name", "left_semi").withColumn("side", sides).where("side IS NOT NULL").select("name", *_AROUND, "n", "first", "side"), "sides")
-    again = each.groupBy("name", "side").agg(F.sum("n").alias("times"), F.min("first").alias("first_doc_id")).where("times > 1").drop("times")
-    return each.join(again, ["name", "side"]).groupBy("name", *_AROUND).agg(
-        F.max("side.left").alias("most"), F.min("side.left").alias("least"), F.min("first_doc_id").alias("first_doc_id")
+    around = written(passages.groupBy("name", "full").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc_id")), "surroundings")
+    code = [F.shiftright("full", 12 * left).bitwiseAND(4095) for left in range(STEP)]
+    lefts = [F.when(c > 0, F.lit(left)) for left, c in enumerate(code)]
+    kinds = around.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
+    # Where all surroundings are the same, all of the passages around repeat or none does.
+    same = around.where("n > 1").join(kinds, "name", "left_anti").select("name", "full", F.greatest(*lefts).alias("most"), F.least(*lefts).alias("least"), "first_doc_id")
+    sides = F.explode(F.array(*[F.when(c > 0, F.struct(F.lit(left).alias("left"), c.alias("code"))) for left, c in enumerate(code)]))
+    mixed = written(around.join(kinds, "name", "left_semi"), "mixed-surroundings").withColumn("side", sides).where("side IS NOT NULL")
+    again = mixed.groupBy("name", "side").agg(F.sum("n").alias("times"), F.min("first_doc_id").alias("first")).where("times > 1")
+    parts = mixed.drop("first_doc_id").join(again, ["name", "side"]).groupBy("name", "full").agg(
+        F.max("side.left").alias("most"), F.min("side.left").alias("least"), F.min("first").alias("first_doc_id")
     )
+    return same.where("most IS NOT NULL").unionByName(parts)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -128,7 +123,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted, bounds = batch.column("names").flatten().to_numpy(), np.concatenate([[0], np.cumsum(batch.column("names").value_lengths().to_numpy())])
-            rows, starts, names, around = [], [], [], []
+            rows, starts, names, full = [], [], [], []
             for i, words, spans, at, own in _documents(batch):
                 at = at[np.isin(own, wanted[bounds[i] : bounds[i + 1]])]
                 # A passage that holds a kept suffix starts up to a stretch before it.
@@ -137,12 +132,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 rows.append(np.full(len(begin), i))
                 starts.append(begin)
                 names.append(_named(spans, begin, COMPARED_WORDS))
-                room = np.minimum([begin, len(words) - begin - COMPARED_WORDS], STEP - 1)
-                around.append(np.concatenate([_neighbours(words, begin), room]))
+                full.append(_full_passages(spans, len(words), begin))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(names)), *map(pa.array, np.concatenate(around, 1))],
-                    ["doc_id", "start", "name", *_AROUND, "room", "room_after"],
+                    [batch.column("doc_id").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(names)), pa.array(np.concatenate(full))],
+                    ["doc_id", "start", "name", "full"],
                 )
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -150,11 +144,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = kept.groupBy("name").count().where("count > 1").select("name")
     wanted = kept.join(shared, "name", "left_semi").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     passages = written(
-        texts.join(wanted.hint("merge"), "doc_id").mapInArrow(compared, f"doc_id {doc_id}, start int, name bigint, before bigint, after bigint, room bigint, room_after bigint"), "passages"
+        texts.join(wanted.hint("merge"), "doc_id").mapInArrow(compared, f"doc_id {doc_id}, start int, name bigint, full bigint"), "passages"
     )
     found = written(_extended(passages), "extended")
     places = (
-        passages.join(found, ["name", *_AROUND])
+        passages.join(found, ["name", "full"])
         .select("doc_id", (F.col("start") - F.col("most")).alias("start"), (F.col("start") - F.col("least") + PASSAGE_WORDS).alias("end"), "first_doc_id")
     )
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
