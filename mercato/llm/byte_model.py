@@ -24,6 +24,7 @@ from mercato.llm.tables import written
 ORDER = 5
 BLOCK_BYTES = 48 << 20
 SCORED_BYTES = 1 << 20
+_LISTED_KEYS = 1 << 20
 ADDED = 0.1
 
 #: The symbol after a text, and what stands before it: a byte that UTF-8 never has.
@@ -67,9 +68,27 @@ def _parts(column: pa.ChunkedArray, order: int, limit: int = textbytes.CHUNK_BYT
         before += len(chunk)
 
 
-def _counts(keys: np.ndarray, learn: np.ndarray) -> pd.Series:
-    codes, found = pd.factorize(keys)
-    return pd.Series(np.bincount(codes, learn, len(found)), found)
+class _Counts:
+    """How often each key counts; few keys are held beyond the different ones."""
+
+    def __init__(self) -> None:
+        self.parts, self.size = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+
+    def add(self, keys: np.ndarray, learn: np.ndarray) -> None:
+        codes, found = pd.factorize(keys)
+        self.parts.append((found, np.bincount(codes, learn, len(found)).astype(np.int64)))
+        self.size += len(found)
+        if self.size > max(_LISTED_KEYS, len(self.parts[0][0])):
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(x) for x in zip(*self.parts, strict=True))
+        self.parts, self.size = [], 0
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        self.parts.append((keys[first], np.add.reduceat(n, first) if len(first) else n))
+        return self.parts[0]
 
 
 def _looked_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
@@ -146,14 +165,14 @@ def score_documents(docs: DataFrame, learn_from: Column, order: int = ORDER) ->
     )
 
     def count(block: pa.Table) -> pa.Table:
-        learn, words, found = block.column("learn").to_numpy().astype(float), [], []
-        for at, hashes, rows, keys, begins in _parts(block.column("text"), order):
-            words.append(_counts(hashes, np.repeat(learn[at], np.diff(rows))))
-            found.append(_counts(keys, np.repeat(learn[at], np.diff(np.append(begins, len(keys))))))
+        learn, words, found = block.column("learn").to_numpy().astype(float), _Counts(), _Counts()
+        for at, hashes, rows, keys, begins in _parts(block.column("text"), order, SCORED_BYTES):
+            words.add(hashes, np.repeat(learn[at], np.diff(rows)))
+            found.add(keys, np.repeat(learn[at], np.diff(np.append(begins, len(keys)))))
         tables = []
         for word, counts in ((True, words), (False, found)):
-            counts = pd.concat(counts).groupby(level=0).sum()
-            tables.append(pa.table({"word": np.full(len(counts), word), "key": counts.index.to_numpy(np.int64), "n": counts.to_numpy().astype(np.int64)}))
+            keys, n = counts.merge()
+            tables.append(pa.table({"word": np.full(len(keys), word), "key": keys, "n": n}))
         out = pa.concat_tables(tables)
         return out.add_column(0, "block", pa.repeat(block.column("block")[0], len(out)))
 
