@@ -26,7 +26,7 @@ from mercato.config import scratch_path
 from mercato.operators import cleaning
 from mercato.operators.keys import current_max_key
 from mercato.operators.quality import duplicate_keys
-from mercato.plans import analysis, approximate, messages, reports
+from mercato.plans import accounts, analysis, approximate, messages, reconcile, reports
 from mercato.plans import warehouse as W
 from mercato.plans.layout import cluster_tables, lookup_column_stats
 from mercato.plans.load import WarehouseLocation, load_star_schema, load_warehouse as _load_warehouse
@@ -113,6 +113,19 @@ def customer_first_order_lag(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.customer_first_order_lag(t["customers"], t["purchases"])
 
 
+def link_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind every customer account, by shared emails and phone numbers."""
+    return accounts.link_accounts(read_table(spark, folder, "customers"))
+
+
+def reconcile_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the star schema, and account for every landed order row and its money by year and outcome."""
+    root = out or scratch_path(spark, "warehouse")
+    fact = load_fact_orders(spark, folder, root)
+    rejects = spark.read.parquet(WarehouseLocation(root).rejects("fact_orders"))
+    return reconcile.reconcile_orders(read_table(spark, folder, "purchases"), fact, rejects)
+
+
 # -- cleaning ------------------------------------------------------------------
 
 

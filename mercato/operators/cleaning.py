@@ -7,7 +7,7 @@ reports compare text as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato import config as C
@@ -227,7 +227,7 @@ def column_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     present = set(df.columns)
     for name, value in defaults.items():
         if name not in present:
-            df = df.withColumn(name, F.lit(value))
+            df = df.withColumn(name, value if isinstance(value, Column) else F.lit(value))
     return df
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from mercato import config as C
 from mercato.functions.calendar import build_dim_date
+from mercato.operators.cleaning import column_defaults
 from mercato.operators.keys import append_new_keys, assign_dense_keys
 from mercato.sources.tables import is_missing
 from mercato.operators.quality import split_by_rules
@@ -255,6 +256,31 @@ def load_star_schema(
     return out
 
 
+# -- deliveries that leave out columns -------------------------------------------
+
+COLUMNS = {
+    "dim_customers": DIM_CUSTOMER_COLUMNS,
+    "dim_products": DIM_PRODUCT_COLUMNS,
+    "dim_categories": DIM_CATEGORY_COLUMNS,
+    "fact_orders": FACT_COLUMNS,
+}
+
+
+def append_delivery(rows: DataFrame, at: WarehouseLocation, table: str, load_date: _dt.date = C.DEFAULT_LOAD_DATE) -> None:
+    """Append keyed rows to a warehouse table; columns that ``rows`` leaves out take their defaults.
+
+    ``end_date``, and ``create_at`` of the fact, default to the load date, and ``is_holiday`` of the calendar to false.  Sent
+    nulls stay, and the order of the columns doesn't matter.  Leaving out any other column raises ``LoadCheckError``.
+    """
+    end = F.lit(load_date).cast("date")
+    columns = build_dim_date(rows.sparkSession, load_date, load_date).columns if table == "dim_date" else COLUMNS[table]
+    defaults = {"dim_date": {"is_holiday": F.lit(False)}, "fact_orders": {"create_at": end, "end_date": end}}.get(table, {"end_date": end})
+    rows = column_defaults(rows, defaults)
+    if missing := [c for c in columns if c not in rows.columns]:
+        raise LoadCheckError(f"{table} needs {', '.join(missing)}")
+    rows.select(*columns).write.mode("append").parquet(at.table(table))
+
+
 # -- incremental loads from the message log ------------------------------------
 
 
