@@ -11,7 +11,7 @@ parse, or falls outside the year range, are counted but not written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato import config as C
@@ -122,30 +122,22 @@ def extract_to_lake(
     ``purchases``.  Returns ``(dataset, year, n_rows)``: one row per snapshot
     (year NULL), one per order year (0 when the year has no orders), and
     ``orders_skipped`` for rows that do not parse or fall outside the range.
-    Counts are read back from what was written.
+    Rows are counted while they are written; neither the source nor the lake is
+    read again.
     """
     root = lake.rstrip("/")
+    counts = []
     for name in SNAPSHOT_TABLES:
-        snapshot_parquet(tables[name], f"{root}/{name}")
-    write_year_partitions(lake_orders(tables["purchases"], first_year, last_year), f"{root}/orders")
-
-    snapshots = [
-        spark.read.parquet(f"{root}/{name}")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(name).alias("dataset"), F.lit(None).cast("int").alias("year"), "n_rows")
-        for name in SNAPSHOT_TABLES
-    ]
-    per_year = year_counts(spark, lake, first_year, last_year).select(
-        F.lit("orders").alias("dataset"), "year", "n_rows"
-    )
-    written = per_year.agg(F.sum("n_rows").alias("w"))
-    landed = tables["purchases"].agg(F.count(F.lit(1)).alias("n"))
-    skipped = landed.crossJoin(written).select(
-        F.lit("orders_skipped").alias("dataset"),
-        F.lit(None).cast("int").alias("year"),
-        (F.col("n") - F.coalesce(F.col("w"), F.lit(0))).cast("bigint").alias("n_rows"),
+        seen = Observation()
+        snapshot_parquet(tables[name].observe(seen, F.count(F.lit(1)).alias("n")), f"{root}/{name}")
+        counts.append((name, None, seen.get.get("n", 0)))
+
+    seen, years = Observation(), range(first_year, last_year + 1)
+    orders = orders_with_year(tables["purchases"]).observe(
+        seen, F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("year") == y).alias(str(y)) for y in years]
     )
-    out = snapshots[0]
-    for part in snapshots[1:] + [per_year, skipped]:
-        out = out.unionByName(part)
-    return out
+    write_year_partitions(orders.filter(F.col("year").between(first_year, last_year)), f"{root}/orders")
+    per_year = [seen.get.get(str(y), 0) for y in years]
+    counts += [("orders", y, n) for y, n in zip(years, per_year)]
+    counts.append(("orders_skipped", None, seen.get.get("n", 0) - sum(per_year)))
+    return spark.createDataFrame(counts, "dataset string, year int, n_rows bigint")
