@@ -107,6 +107,12 @@ def inventory_vs_stock(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.inventory_vs_stock(read_table(spark, folder, "inventory"), read_table(spark, folder, "products"))
 
 
+def stock_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's stock at the end of the last year, and how many days it will last."""
+    t = landed(spark, folder)
+    return analysis.stock_outlook(t["inventory"], t["products"], t["purchases"])
+
+
 def customer_first_order_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Days between sign-up and first order per sign-up year."""
     t = landed(spark, folder, ("customers", "purchases"))

@@ -367,8 +367,30 @@ UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date), 0
 UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact), (SELECT count(*) FROM rejected WHERE reason IS NOT NULL)
 """,
 )
+STOCK_OUTLOOK_SQL = _with(
+    _CLEAN + f""",
+latest AS (
+  SELECT DISTINCT ON (product_id) product_id, quantity_available AS counted, {_ts('last_updated')} AS counted_at
+  FROM inventory WHERE {_ts('last_updated')} IS NOT NULL ORDER BY product_id, {_ts('last_updated')} DESC, _id DESC
+),
+sales AS (
+  SELECT l.product_id, sum(quantity) FILTER (order_date > counted_at) AS since, sum(quantity) FILTER (year(order_date) = 2025) AS in_year
+  FROM latest l JOIN o_clean o ON o.product_id = l.product_id AND o.status = 'Completed' GROUP BY l.product_id
+),
+stock AS (
+  SELECT p._id AS product_id, counted, counted_at, CAST(coalesce(since, 0) AS BIGINT) AS sold_since,
+         CAST(counted - coalesce(since, 0) AS BIGINT) AS on_hand, in_year
+  FROM products p JOIN latest l ON p._id = l.product_id LEFT JOIN sales s ON s.product_id = p._id
+)""",
+    """
+SELECT product_id, counted, counted_at, sold_since, on_hand,
+       CASE WHEN on_hand <= 0 THEN 0 WHEN in_year > 0 THEN on_hand / (in_year / 365) END AS days_left
+FROM stock
+""",
+)
 
 QUERIES = {
+    "stock_outlook": STOCK_OUTLOOK_SQL,
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
