@@ -124,6 +124,13 @@ def link_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.link_accounts(read_table(spark, folder, "customers"))
 
 
+def merge_duplicate_customers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the star schema into ``out``, and merge each person's accounts there into one customer with all their orders."""
+    root = out or scratch_path(spark, "warehouse")
+    load_fact_orders(spark, folder, root)
+    return accounts.merge_accounts(read_table(spark, folder, "customers"), WarehouseLocation(root))
+
+
 def reconcile_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the star schema, and account for every landed order row and its money by year and outcome."""
     root = out or scratch_path(spark, "warehouse")
@@ -285,7 +292,7 @@ def _append(loaded: W.Loaded, name: str, at: WarehouseLocation) -> None:
 
 def _append_log_customers(spark: SparkSession, t: dict[str, DataFrame], at: WarehouseLocation) -> DataFrame:
     new = new_customers_from_log(t["topic_messages"], t["customers"])
-    _append(W.incremental_customers(at.read(spark, "dim_customers"), new), "dim_customers", at)
+    _append(W.incremental_customers(at.known_customers(spark), new), "dim_customers", at)
     return at.read(spark, "dim_customers")
 
 
@@ -314,6 +321,7 @@ def incremental_fact_load(spark: SparkSession, folder: str, out: str | None = No
     last = current_max_key(at.read(spark, "fact_orders"), "order_key")
     _append_log_customers(spark, t, at)
     wh = at.warehouse(spark)
+    wh.dim_customers = at.known_customers(spark)
     new_orders = new_orders_from_log(t["topic_messages"], t["purchases"])
     _append(W.incremental_fact(wh.fact_orders, new_orders, t["products"], wh), "fact_orders", at)
     return at.read(spark, "fact_orders").where(F.col("order_key") > last)

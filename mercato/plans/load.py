@@ -86,6 +86,25 @@ class WarehouseLocation:
                 return None
             raise
 
+    @property
+    def merged_customers(self) -> str:
+        """Accounts merged into another one: ``customer_id`` and the ``customer_key`` that their orders take."""
+        return f"{self.root.rstrip('/')}/_merged_customers"
+
+    def known_customers(self, spark: SparkSession) -> DataFrame | None:
+        """The customer dimension and, with nulls in the other columns, the accounts merged into its rows.
+
+        Loads look customers up here, so that a merged account isn't added again and its orders go to the one that stays.
+        """
+        customers = self.read(spark, "dim_customers")
+        try:
+            merged = spark.read.schema("customer_id string, customer_key int").parquet(self.merged_customers)
+        except AnalysisException as error:
+            if is_missing(error):
+                return customers
+            raise
+        return customers.unionByName(merged, allowMissingColumns=True)
+
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The published tables as a :class:`Warehouse` (Parquet scans, so columns are pruned)."""
         t = {name: spark.read.parquet(self.table(name)) for name in TABLES}
@@ -183,6 +202,7 @@ def load_star_schema(
     days = build_dim_date(spark, *calendar)
 
     existing = {name: loc.read(spark, name) for name in TABLES}
+    existing["dim_customers"] = loc.known_customers(spark)
     new = {
         "dim_customers": new_rows(existing["dim_customers"], cust_ok.withColumn("end_date", end), "dim_customers", DIM_CUSTOMER_COLUMNS),
         "dim_products": new_rows(existing["dim_products"], prod_ok.withColumn("end_date", end), "dim_products", DIM_PRODUCT_COLUMNS),

@@ -76,7 +76,7 @@ def _new_dimension_rows(spark: SparkSession, at: WarehouseLocation, tables: dict
     out = {}
     for name, (candidates, rules, columns) in parts.items():
         natural = KEYS[name][0]
-        loaded = at.read(spark, name)
+        loaded = at.known_customers(spark) if name == "dim_customers" else at.read(spark, name)
         unloaded = candidates.join(loaded.select(natural), natural, "left_anti")
         accepted, rejected = split_by_rules(unloaded, rules)
         accepted = accepted.drop("raw_price", "raw_rating").withColumn("end_date", end)
@@ -136,7 +136,7 @@ def refresh_warehouse(
     waiting = waiting_orders(spark, at, base).select(*ORDERS.fieldNames())
     orders = written_once(waiting.unionByName(new_orders), "open-orders")
     wh = at.warehouse(spark)
-    candidates = W.fact_candidates(orders, tables["products"], wh.dim_customers, wh.dim_products, wh.dim_categories, wh.dim_date, first_year, last_year)
+    candidates = W.fact_candidates(orders, tables["products"], at.known_customers(spark), wh.dim_products, wh.dim_categories, wh.dim_date, first_year, last_year)
     accepted, rejected = W.split_fact(written_once(candidates, "fact-candidates"), load_date)
     # Only ids that are at stake are read from the fact: a refresh that stopped may have added some of them.
     loaded = wh.fact_orders.select("order_id").join(accepted.select("order_id"), "order_id", "left_semi")

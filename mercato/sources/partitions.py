@@ -1,4 +1,4 @@
-"""Replacing whole partitions of a partitioned Parquet table.
+"""Replacing whole partitions of a partitioned Parquet table, or all of a table without partitions.
 
 The new content is written in full beside the table before a partition is touched, and noted in a small log.  If the job
 stops while it replaces partitions, ``finish_replacements`` copies that content again, so that no row is lost or doubled.
@@ -29,7 +29,7 @@ def _note(spark: SparkSession, journal: str, rows: list[tuple]) -> None:
 def _copy(spark: SparkSession, path: str, content: str, column: str, value: str, files: int) -> None:
     rows = spark.read.parquet(f"{content}/rows").where(F.col("__partition") == value).drop("__partition")
     rows = rows.repartition(files) if files else rows
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}" if column else path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: list, journal: str, files: int = 0) -> None:
@@ -42,7 +42,17 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: list, jo
     content = f"{journal.rstrip('/')}/{uuid.uuid4().hex[:12]}"
     # The value stays a column: a folder for each would be missing where a partition has no rows.
     rows.withColumn("__partition", F.col(column).cast("string")).drop(column).sortWithinPartitions("__partition").write.parquet(f"{content}/rows")
-    steps = [(content, column, str(v), files) for v in values]
+    _replace(spark, path, journal, [(content, column, str(v), files) for v in values])
+
+
+def replace_table(rows: DataFrame, path: str, journal: str) -> None:
+    """Make the table at ``path``, which has no partitions, hold exactly ``rows``; they may be read from it."""
+    content = f"{journal.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    rows.withColumn("__partition", F.lit("")).write.parquet(f"{content}/rows")
+    _replace(rows.sparkSession, path, journal, [(content, "", "", 0)])
+
+
+def _replace(spark: SparkSession, path: str, journal: str, steps: list[tuple]) -> None:
     _note(spark, journal, [(*s, False) for s in steps])
     for step in steps:
         _copy(spark, path, *step)

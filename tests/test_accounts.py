@@ -6,11 +6,13 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from mercato import jobs
 from mercato.config import scratch_path
-from mercato.plans.accounts import link_accounts
-from mercato.plans.load import LoadCheckError, WarehouseLocation, append_delivery
+from mercato.plans.accounts import link_accounts, merge_accounts
+from mercato.plans.load import LoadCheckError, WarehouseLocation, append_delivery, load_star_schema
 from mercato.plans.reconcile import UnexplainedOrders, reconcile_orders
 from tests.conftest import data_dir
 
@@ -45,6 +47,36 @@ def test_accounts_are_linked_through_chains_and_common_values(spark):
     assert {tuple(r) for r in link_accounts(landed).collect()} == _persons([tuple(r) for r in landed.collect()])
 
 
+def _tables(spark, at) -> tuple[list, list]:
+    return sorted(at.read(spark, "dim_customers").collect()), sorted(at.read(spark, "fact_orders").collect())
+
+
+def test_merged_accounts_leave_the_dimension_and_hand_over_their_orders(spark):
+    t = jobs.landed(spark, data_dir("sf0.001"), ("customers", "products", "purchases"))
+    at = WarehouseLocation(scratch_path(spark, "warehouse"))
+    # Made-up links: every fifth account shares its phone number with others, the first of all included.
+    shared = t["customers"].withColumn("phone_number", F.when(F.crc32("_id") % 5 == 0, F.concat(F.lit("p"), F.crc32("_id") % 3)).otherwise(F.col("_id")))
+    shared = shared.withColumn("email", F.lit(None).cast("string")).checkpoint()
+    load_star_schema(spark, shared, t["products"], t["purchases"], at.root).collect()
+    customers, orders = _tables(spark, at)
+
+    person = {i: p for i, p, _ in _persons([tuple(r) for r in shared.select("_id", "email", "phone_number").collect()])}
+    stays: dict = {}
+    for c in customers:  # in the order of their ids
+        stays.setdefault(person[c.customer_id], c)
+    key = {c.customer_key: stays[person[c.customer_id]].customer_key for c in customers}
+    for _ in range(2):
+        found = merge_accounts(shared, at).collect()
+        kept, moved = _tables(spark, at)
+        assert kept == sorted(stays.values()) and len(kept) < len(customers)
+        assert moved == sorted(Row(*o.__fields__)(*[key[o.customer_key] if f == "customer_key" else o[f] for f in o.__fields__]) for o in orders)
+        assert {r.customer_key: (r.n_merged + 1, r.n_orders) for r in found} == {
+            c.customer_key: (list(key.values()).count(c.customer_key), sum(o.customer_key == c.customer_key for o in moved)) for c in kept
+        }
+        load_star_schema(spark, shared, t["products"], t["purchases"], at.root).collect()
+        assert _tables(spark, at) == (kept, moved)
+
+
 def test_every_order_row_is_accounted_for(spark):
     out = scratch_path(spark, "warehouse")
     rows = jobs.reconcile_orders(spark, data_dir("odd"), out).collect()

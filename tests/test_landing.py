@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from mercato import jobs
 from mercato.config import scratch_path
 from mercato.functions.messages import classify
 from mercato.schemas import TOPIC_LOG
 from mercato.sources import partitions
-from mercato.streaming import ingest
+from mercato.streaming import compact, health, ingest
 
 
 def _message(partition, offset, text):
@@ -93,3 +96,42 @@ def test_second_load_appends_once(spark, tmp_path):
     assert 0 < added < total == fact.select("order_id").distinct().count()
     assert jobs.incremental_fact_load(spark, folder, out).count() == 0
     assert spark.read.parquet(f"{out}/fact_orders").count() == total
+
+
+def test_compacting_keeps_rows_and_lets_the_stream_go_on(spark):
+    lake = ingest.OrderLake(scratch_path(spark, "lake"))
+    rows = [_order(0, i, f"o{i}", f"{2020 + i // 6}-05-05 00:00:00", i) for i in range(8)]
+    checkpoint, log = scratch_path(spark, "checkpoint"), _log(spark, rows)
+    source = ingest.LogSource(log, max_per_trigger=1)
+    ingest.start_orders_to_lake(spark, source, lake, checkpoint).awaitTermination()
+    repeat = lake.orders(spark).where("_id = 'o1'").drop("year")
+    repeat.write.mode("append").parquet(f"{lake.orders_path}/year=2020")
+
+    def table():
+        return sorted(map(str, lake.orders(spark).collect())), {r[0] for r in lake.orders(spark).select(F.input_file_name()).distinct().collect()}
+
+    before, files = table()
+    counts = {r.year: (r.n_rows, r.n_files) for r in compact.compact_order_lake(spark, lake).collect()}
+    after, fewer = table()
+    assert after == before and len(fewer) < len(files) and {f for f in files if "year=2021" in f} <= fewer
+    assert counts[2020][0] == 7 and counts[2020][1] <= 4 and counts[2021] == (2, 2) and counts[2017] == (0, 0)
+    compact.compact_order_lake(spark, lake).collect()
+    assert table() == (after, fewer)
+    spark.createDataFrame([rows[0], _order(0, 9, "new", "2020-01-01 00:00:00", 1)], TOPIC_LOG).coalesce(1).write.mode("append").parquet(log)
+    ingest.start_orders_to_lake(spark, source, lake, checkpoint).awaitTermination()
+    assert lake.orders(spark).where("year = 2020").count() == 8
+
+
+def test_health_counts_repeats_by_position_however_late(spark):
+    """Made-up messages: the first delivery of a record arrives last, and an hour has only damaged ones."""
+    at = [dt.datetime(2024, 1, 1, h, 59, 59) for h in range(4)]
+    good, bad = b'{"_id": "a"}', b"{"
+    rows = [("t", 1, 5, b"k", good, at[0]), ("t", 1, 6, b"k", good, at[1]), ("u", 1, 7, b"k", good, at[1]), ("t", 0, 9, b"k", good, at[2]), ("t", 0, 10, b"k", bad, at[3]), ("t", 0, 11, b"k", None, at[3])]
+    log = _log(spark, rows)
+    for per_trigger in (1, 100):
+        root = scratch_path(spark, "health")
+        for _ in range(2):
+            health.start_topic_health(spark, ingest.LogSource(log, max_per_trigger=per_trigger), root).awaitTermination()
+        health.add_batch(spark.read.schema(TOPIC_LOG).parquet(log), 0, root)  # a batch that is run again
+        found = {(r.topic, r.hour.hour): (r.n_messages, r.n_bad, r.n_repeats) for r in health.topic_health(spark, root).collect()}
+        assert found == {("t", 0): (1, 0, 1), ("t", 1): (1, 0, 1), ("u", 1): (1, 0, 0), ("t", 2): (1, 0, 0), ("t", 3): (2, 2, 0)}
