@@ -118,7 +118,7 @@ def lookup_column_stats(spark: SparkSession, paths: dict[str, str]) -> DataFrame
         )
         parts.append(
             stacked.select(
-                F.lit(name).alias("table_name"), "s.column_name", "n_rows", F.col("s.n_distinct").cast("bigint")
+                F.lit(name).alias("table_name"), "s.column_name", "n_rows", F.col("s.n_distinct").cast("bigint").alias("n_distinct")
             )
         )
     return reduce(DataFrame.unionAll, parts)

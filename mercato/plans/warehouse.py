@@ -373,9 +373,13 @@ def check_foreign_keys(purchases: DataFrame, products: DataFrame, dims: Warehous
 def preview_fact(
     purchases: DataFrame, products: DataFrame, dims: Warehouse, year: int, n: int = 5
 ) -> DataFrame:
-    """Dry run of year ``year``: the ``n`` smallest order ids with keys looked up, nothing rejected."""
+    """Dry run of year ``year``: the ``n`` smallest order ids with keys looked up, nothing rejected.
+
+    The ids are chosen first, so that only ``n`` orders meet the dimensions.
+    """
+    ids = prepare_orders(purchases, year, year).select("order_id").distinct().orderBy("order_id").limit(n)
     candidates = fact_candidates(
-        purchases,
+        purchases.join(F.broadcast(ids), F.col("_id").eqNullSafe(F.col("order_id")), "left_semi"),
         products,
         dims.dim_customers,
         dims.dim_products,
