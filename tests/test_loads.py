@@ -55,6 +55,13 @@ def test_lake_years_and_pruning(spark):
     assert {r["year"]: r["n_rows"] for r in L.year_counts(spark, root).collect()} == before
 
 
+def test_empty_collections_are_extracted(spark):
+    root = tempfile.mkdtemp(prefix="mercato-lake-")
+    for empty in ({n: t.limit(0) for n, t in _tables(spark, "odd").items()}, {n: spark.createDataFrame([], t.schema) for n, t in _tables(spark, "odd").items()}):
+        counts = L.extract_to_lake(spark, empty, root).collect()
+        assert len(counts) == 13 and not any(r["n_rows"] for r in counts)
+
+
 def test_incremental_loads(spark):
     folder = data_dir("sf0.01")
     dim = jobs.incremental_customer_load(spark, folder)
