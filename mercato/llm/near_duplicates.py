@@ -6,7 +6,8 @@ documents branch again under two orders drawn from the node itself; small ones a
 probability equal to their similarity, so each tree finds a similar pair with a probability of at least 15/16.  As nodes
 draw their orders separately, a pair that one branch parts can still meet in another.  Token counts only rule out pairs that are far apart; full sets confirm every link.
 
-Documents that still share a large node after all levels are mostly alike.  They are compared in parts that have one
+Documents are mostly alike if they share a large node after all levels, or one that keeps more than half of the node above
+it.  They are compared in parts that have one
 document in common, which joins most of them; then those outside the node's largest group meet all others, block by block.
 
 Documents with equal sets are one document until the end, so that copies cost nothing here.
@@ -32,7 +33,7 @@ TREES = 5
 #: Orders for minwise tokens.  Of them, a pair of the least similarity shares fewer than ``LEAST_EQUAL`` once in 10,000.
 TOKENS = 48
 LEAST_EQUAL = 28
-#: Documents that are compared exhaustively, and how often a larger node branches before it is compared in such parts.
+#: Documents that are compared exhaustively, and how often a larger node branches at most before it is compared in such parts.
 SMALL = 2048
 LEVELS = 6
 #: Candidate pairs that are taken up at once to confirm them.
@@ -154,29 +155,34 @@ def blocks_apart(dense: DataFrame, found: DataFrame) -> DataFrame:
 def nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``node``, ``branch``, ``doc_id`` and ``crowded`` for all nodes of 2 to ``SMALL`` documents (``doc_id``, ``tokens``).
 
-    The second table has the nodes that are larger after all levels (``node``, ``doc_id``, ``count``), if there are any.
+    The second table has the larger nodes that don't branch (``node``, ``doc_id``, ``count``), if there are any: those that
+    kept more than half of the node above, and those after all levels.
     ``branch`` is the number of the first branch, or -1 further down.  ``crowded`` has a bit for each first branch where
     the document was in a larger node.
     """
     rows = sets.select("doc_id", F.posexplode(F.array(*[_branch(F.lit(i)) for i in range(2 * TREES)])).alias("branch", "node"))
-    small, crowded, dense = None, None, None
+    rows, small, crowded, dense = rows.withColumn("above", F.lit(None).cast("long")), None, None, None
     for level in range(LEVELS + 1):
-        sizes = rows.groupBy("node").count().where("count > 1")
-        fits = rows.join(sizes.where(F.col("count") <= SMALL), "node").select("node", "branch", "doc_id")
+        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("count"), F.max("above").alias("above")).where("count > 1")
+        fits = rows.drop("above").join(sizes.where(F.col("count") <= SMALL), "node").select("node", "branch", "doc_id")
         small = fits if small is None else small.unionByName(fits)
         # Only documents of large nodes need their tokens again.
         large = rows.select("doc_id", "branch", "node").join(sizes.where(F.col("count") > SMALL), "node").join(sets, "doc_id")
-        large = written(large.select("doc_id", "branch", "node", "count", "tokens"), "large-nodes")
+        # Documents that stay together are alike: branching again would only repeat them all, twice at each level.
+        alike = F.lit(level == LEVELS) | F.coalesce(2 * F.col("count") > F.col("above"), F.lit(False))
+        large = written(large.select("doc_id", "branch", "node", "count", "tokens", alike.alias("alike")), "large-nodes")
         if level == 0:
             crowded = large.groupBy("doc_id").agg(F.sum(F.expr("shiftleft(1L, branch)")).alias("crowded"))
-        if large.isEmpty():
+        found = {r.alike for r in large.select("alike").distinct().collect()}
+        if True in found:
+            together = large.where("alike").select("node", "doc_id", "count")
+            dense = together if dense is None else dense.unionByName(together)
+        if False not in found:
             break
-        if level < LEVELS:
-            further = [_branch(order, F.col("node")) for order in _further_orders(F.col("node"))]
-            rows = large.select("doc_id", "tokens", F.lit(-1).alias("branch"), F.explode(F.array(*further)).alias("node"))
-        else:
-            dense = large.select("node", "doc_id", "count")
-            small = small.unionByName(parts(dense).withColumn("branch", F.lit(-1)))
+        further = [_branch(order, F.col("node")) for order in _further_orders(F.col("node"))]
+        rows = large.where("NOT alike").select("doc_id", F.lit(-1).alias("branch"), F.explode(F.array(*further)).alias("node"), F.col("count").alias("above"))
+    if dense is not None:
+        small = small.unionByName(parts(dense).withColumn("branch", F.lit(-1)))
     return small.join(crowded, "doc_id", "left").withColumn("crowded", F.coalesce("crowded", F.lit(0).cast("long"))), dense
 
 

@@ -98,6 +98,15 @@ def test_similar_documents_meet_in_a_crowd(spark, monkeypatch):
     assert met.select("pair").distinct().count() == len(similar)
 
 
+def test_a_crowd_of_near_copies_is_not_branched_over_and_over(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL", 4)
+    base = _unique(1, 120)
+    texts = [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    small, dense = near_duplicates.nodes(near_duplicates.sketches(docs, 1).select("doc_id", "tokens"))
+    assert small.count() + dense.count() < 60 * 2 * near_duplicates.TREES * 6
+
+
 def _repeated_words(texts: dict[int, str]) -> set[tuple[int, int, int]]:
     """Runs of words that belong to a repeated passage of 50, by comparing all passages."""
     seen: Counter = Counter()
