@@ -29,6 +29,16 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or one without rows if nothing is there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if is_missing(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table from ``folder`` (Parquet)."""
     return spark.read.parquet(table_path(folder, name))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.messages import classify
-from mercato.streaming.ingest import LogSource, _read_or_empty, adaptive_batch
+from mercato.sources.tables import read_or_empty
+from mercato.streaming.ingest import LogSource, adaptive_batch
 
 COUNTS = "topic string, hour timestamp_ntz, n_messages bigint, n_bad bigint, part string"
 FIRSTS = "topic string, doc_id string, first struct<partition_id int, offset_id bigint, hour timestamp_ntz>, part string"
@@ -28,7 +29,7 @@ def _hour(time: Column) -> Column:
 def add_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Add one micro-batch of the log to the tables under ``root``, unless it is in them."""
     spark = adaptive_batch(batch).sparkSession
-    if _read_or_empty(spark, f"{root}/finished", FINISHED).where(F.col("batch_id") == batch_id).take(1):
+    if read_or_empty(spark, f"{root}/finished", FINISHED).where(F.col("batch_id") == batch_id).take(1):
         return
     part = uuid.uuid4().hex
     seen = classify(batch).select("topic", _hour(F.col("sent_at").cast("timestamp_ntz")).alias("hour"), "doc_id", "reason", "partition_id", "offset_id").persist()
@@ -56,12 +57,12 @@ def topic_health(spark: SparkSession, root: str) -> DataFrame:
     A good message is a repeat if one with the same ``_id`` and topic lies at a lower position, however late that came.
     """
     root = root.rstrip("/")
-    finished = _read_or_empty(spark, f"{root}/finished", FINISHED).select("part")
-    firsts = _read_or_empty(spark, f"{root}/firsts", FIRSTS).join(finished, "part", "left_semi")
+    finished = read_or_empty(spark, f"{root}/finished", FINISHED).select("part")
+    firsts = read_or_empty(spark, f"{root}/firsts", FIRSTS).join(finished, "part", "left_semi")
     firsts = firsts.groupBy("topic", "doc_id").agg(F.min("first").alias("first")).groupBy("topic", F.col("first.hour").alias("hour"))
     none = F.lit(0).cast("long")
     firsts = firsts.agg(F.count(F.lit(1)).alias("n_first")).select("topic", "hour", none.alias("n_messages"), none.alias("n_bad"), "n_first")
-    counts = _read_or_empty(spark, f"{root}/counts", COUNTS).join(finished, "part", "left_semi")
+    counts = read_or_empty(spark, f"{root}/counts", COUNTS).join(finished, "part", "left_semi")
     both = counts.select("topic", "hour", "n_messages", "n_bad", none.alias("n_first")).unionAll(firsts)
     return both.groupBy("topic", "hour").agg(
         F.sum("n_messages").alias("n_messages"), F.sum("n_bad").alias("n_bad"), F.sum(F.col("n_messages") - F.col("n_bad") - F.col("n_first")).alias("n_repeats")

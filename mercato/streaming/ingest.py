@@ -18,6 +18,9 @@ micro-batch is handled in ``foreachBatch``:
 Every table therefore holds one row per id, from the lowest position, however
 the log is cut into batches.
 
+While the landing stream drains a log, its micro-batches only write down what
+they received, and many of them land together (see ``backlog``).
+
 Batches are bounded with ``maxFilesPerTrigger`` (files) or
 ``maxOffsetsPerTrigger`` (brokers).  ``trigger(availableNow=True)`` drains the
 log in such bounded batches and then stops, so no tail of records is left
@@ -27,6 +30,7 @@ behind.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -41,7 +45,8 @@ from mercato.functions.timeparse import parse_timestamp
 from mercato.operators.cleaning import first_per_key
 from mercato.schemas import ORDERS, TOPIC_LOG, TOPIC_OF_TABLE, TOPIC_SCHEMAS, TOPICS
 from mercato.sources.partitions import finish_replacements, replace_partitions
-from mercato.sources.tables import is_missing, written_once
+from mercato.sources.tables import is_missing, read_or_empty, written_once
+from mercato.streaming.backlog import Backlog, DrainingQuery
 
 POSITION = ["_partition_id", "_offset_id"]
 
@@ -53,6 +58,11 @@ BATCH_SCHEMA = T.StructType(
     ]
 )
 
+RECEIVED_SCHEMA = "topic string, partition_id int, offset_id bigint, doc_id string, reason string, msg_value binary, _batch_id bigint"
+
+# How many micro-batches land together while a log is drained.
+BATCHES_TOGETHER = 64
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -119,15 +129,6 @@ def adaptive_batch(batch: DataFrame) -> DataFrame:
     return batch
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if is_missing(error):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _ensure_table(
     spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None
 ) -> None:
@@ -178,6 +179,10 @@ class LandingStore:
     def batches_path(self) -> str:
         return f"{self.root.rstrip('/')}/_batches"
 
+    @property
+    def received_path(self) -> str:
+        return f"{self.root.rstrip('/')}/_received"
+
     @property
     def known_path(self) -> str:
         return f"{self.root.rstrip('/')}/_known"
@@ -215,13 +220,13 @@ class LandingStore:
 
     def records(self, spark: SparkSession, topic: str) -> DataFrame:
         """Each record landed from the log, from its lowest position."""
-        return _read_or_empty(spark, self.path(topic), self.schema(topic))
+        return read_or_empty(spark, self.path(topic), self.schema(topic))
 
     def known_ids(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
         """``(topic, _id)`` and position of every record landed in ``buckets``; those from before the log have position -1."""
         before = [F.lit(-1).cast("int").alias(POSITION[0]), F.lit(-1).cast("long").alias(POSITION[1])]
         here = F.col("id_bucket").isin(buckets)
-        out = _read_or_empty(spark, self.known_path, KNOWN_SCHEMA).where(here).select("topic", "_id", *before)
+        out = read_or_empty(spark, self.known_path, KNOWN_SCHEMA).where(here).select("topic", "_id", *before)
         for topic in TOPICS:
             out = out.unionAll(self.records(spark, topic).where(here).select(F.lit(topic), "_id", *POSITION))
         return out
@@ -236,7 +241,7 @@ class LandingStore:
         return out
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.quarantine_path, QUARANTINE_SCHEMA)
+        return read_or_empty(spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
 
 def classify_batch(batch: DataFrame) -> DataFrame:
@@ -245,34 +250,36 @@ def classify_batch(batch: DataFrame) -> DataFrame:
 
 
 def quarantine_batch(classified: DataFrame, store: LandingStore) -> None:
-    """Append the batch's bad messages to the dead-letter table, once per position."""
+    """Append the bad messages to the dead-letter table, once per position."""
     spark = classified.sparkSession
     bad = classified.filter(F.col("reason").isNotNull()).select(
         "topic", "partition_id", "offset_id", "reason", F.col("msg_value").alias("raw_value")
     )
+    bad = bad.dropDuplicates(["topic", "partition_id", "offset_id"])
     seen = store.quarantine(spark).select("topic", "partition_id", "offset_id")
     bad.join(seen, ["topic", "partition_id", "offset_id"], "left_anti").write.mode("append").parquet(
         store.quarantine_path
     )
 
 
-def first_good_messages(classified: DataFrame) -> DataFrame:
-    """Per ``(topic, _id)``, the good message with the lowest position: ``topic, _id, position, msg_value``."""
+def first_good_messages(classified: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Per ``(topic, _id)``, the good message with the lowest position: ``topic, _id, position, more, msg_value``."""
     good = classified.filter(F.col("reason").isNull()).select(
         "topic",
         F.col("doc_id").alias("_id"),
         F.col("partition_id").alias("_partition_id"),
         F.col("offset_id").alias("_offset_id"),
+        *more,
         "msg_value",
     )
     return first_per_key(good, ["topic", "_id"], POSITION)
 
 
-def decode_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages of one topic decoded into that topic's schema, keeping their position."""
+def decode_records(messages: DataFrame, topic: str, more: Sequence[str] = ()) -> DataFrame:
+    """Messages of one topic decoded into that topic's schema, keeping their position and the columns ``more``."""
     doc = parse_message(F.col("msg_value"))
     return messages.filter(F.col("topic") == topic).select(
-        *decode_fields(doc, TOPIC_SCHEMAS[topic]), *POSITION
+        *decode_fields(doc, TOPIC_SCHEMAS[topic]), *POSITION, *more
     )
 
 
@@ -282,24 +289,26 @@ def first_good_records(batch: DataFrame, topic: str) -> DataFrame:
     return decode_records(first, topic)
 
 
-def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
-    """Land one micro-batch: dead letters, then every topic's unseen records.
+def receive_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    """The classified messages of one micro-batch, in ``RECEIVED_SCHEMA``."""
+    return classify_batch(adaptive_batch(batch)).withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
 
-    The batch is classified once and reduced to the first message per
-    ``(topic, _id)`` once.  A record lands if its id is new, or if this message
-    has a lower position than the one that landed, whose row it then replaces.
-    Only records that land are decoded, topic by topic.
+
+def land_messages(received: DataFrame, store: LandingStore) -> None:
+    """Land the messages of one or more micro-batches: dead letters, then every topic's unseen records.
+
+    The messages are reduced to the first one per ``(topic, _id)`` once.  A
+    record lands if its id is new, or if this message has a lower position than
+    the one that landed, whose row it then replaces.  Only records that land are
+    decoded, topic by topic.
     """
-    spark = batch.sparkSession
-    classified = classify_batch(adaptive_batch(batch)).persist()
-    first = None
+    spark = received.sparkSession
+    quarantine_batch(received, store)
+    counts = received.groupBy("topic", F.col("_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("n_messages"))
+    seen = read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id").distinct()
+    counts.join(seen, "batch_id", "left_anti").write.mode("append").parquet(store.batches_path)
+    first = first_good_messages(received, ["_batch_id"]).withColumn("id_bucket", store.bucket()).persist()
     try:
-        quarantine_batch(classified, store)
-        counts = classified.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"))
-        counts = counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        seen = _read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id").distinct()
-        counts.join(seen, "batch_id", "left_anti").write.mode("append").parquet(store.batches_path)
-        first = first_good_messages(classified).withColumn("id_bucket", store.bucket()).persist()
         buckets = [r[0] for r in first.select("id_bucket").distinct().collect()]
         known = (
             store.known_ids(spark, buckets).join(first.select("topic", "_id"), ["topic", "_id"], "left_semi")
@@ -310,20 +319,18 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
         new = written_once(new, "batch")  # the landing tables that it was compared with are about to change
         # One row per topic and bucket at most: which tables have anything to add or to replace.
         found = new.groupBy("topic", "id_bucket", "replaces").count().collect()
-        added = {"_batch_id": F.lit(batch_id).cast("bigint"), "_landed_at": F.lit(time.time_ns() // 1_000_000)}
+        landed_at = F.lit(time.time_ns() // 1_000_000).alias("_landed_at")
         for topic in (t for t in TOPICS if t in {r.topic for r in found}):
             columns = store.schema(topic).fieldNames()
+            rows = decode_records(new, topic, ["_batch_id", "id_bucket", "replaces"]).select("*", landed_at)
             if any(r.topic == topic and not r.replaces for r in found):
-                rows = decode_records(new.where("NOT replaces"), topic).withColumn("id_bucket", store.bucket()).withColumns(added)
-                rows.select(*columns).write.mode("append").partitionBy("id_bucket").parquet(store.path(topic))
+                rows.where("NOT replaces").select(*columns).write.mode("append").partitionBy("id_bucket").parquet(store.path(topic))
             if changed := [r.id_bucket for r in found if r.topic == topic and r.replaces]:
-                rows = decode_records(new.where("replaces"), topic).withColumn("id_bucket", store.bucket()).withColumns(added).select(*columns)
-                stay = store.records(spark, topic).where(F.col("id_bucket").isin(changed)).join(rows.select("_id"), "_id", "left_anti")
-                replace_partitions(stay.select(*columns).unionAll(rows), store.path(topic), "id_bucket", changed, store.journal(topic))
+                better = rows.where("replaces").select(*columns)
+                stay = store.records(spark, topic).where(F.col("id_bucket").isin(changed)).join(better.select("_id"), "_id", "left_anti")
+                replace_partitions(stay.select(*columns).unionAll(better), store.path(topic), "id_bucket", changed, store.journal(topic))
     finally:
-        if first is not None:
-            first.unpersist()
-        classified.unpersist()
+        first.unpersist()
 
 
 def start_landing(
@@ -332,16 +339,23 @@ def start_landing(
     store: LandingStore,
     checkpoint: str,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start the consumer; with ``available_now`` it drains the log in bounded batches and stops."""
+) -> StreamingQuery | DrainingQuery:
+    """Start the consumer; with ``available_now`` it drains the log in bounded batches and stops.
+
+    While it drains the log, ``BATCHES_TOGETHER`` micro-batches land at a time, and the rest when its end is awaited.
+    Otherwise each lands at once.
+    """
     store.prepare(spark)
-    writer = (
-        source.read(spark)
-        .writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, store))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    backlog = Backlog(store.received_path, RECEIVED_SCHEMA, lambda messages: land_messages(messages, store))
+    backlog.resume(spark)
+
+    def receive(batch: DataFrame, batch_id: int) -> None:
+        backlog.add(receive_batch(batch, batch_id))
+        if len(backlog.waiting) >= (BATCHES_TOGETHER if available_now else 1):
+            backlog.take_on(batch.sparkSession)
+
+    writer = source.read(spark).writeStream.foreachBatch(receive).option("checkpointLocation", checkpoint)
+    return DrainingQuery(writer.trigger(availableNow=True).start(), backlog, spark) if available_now else writer.start()
 
 
 def landed_records(spark: SparkSession, store: LandingStore) -> DataFrame:
@@ -360,7 +374,7 @@ def landed_records(spark: SparkSession, store: LandingStore) -> DataFrame:
 
 def batch_summary(spark: SparkSession, store: LandingStore) -> DataFrame:
     """``(batch_id, topic, n_messages, n_landed)`` per micro-batch and topic."""
-    messages = _read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id", "topic", "n_messages")
+    messages = read_or_empty(spark, store.batches_path, BATCH_SCHEMA).select("batch_id", "topic", "n_messages")
     landed = None
     for topic in TOPICS:
         part = store.records(spark, topic).groupBy(F.col("_batch_id").alias("batch_id")).agg(
@@ -436,7 +450,7 @@ class OrderLake:
 
     def skipped(self, spark: SparkSession) -> DataFrame:
         """Orders that couldn't go in, each once; one that a later message put into the lake is none of them."""
-        return first_per_key(_read_or_empty(spark, self.skipped_path, SKIPPED_SCHEMA), "_id", ["partition_id", "offset_id"]).join(
+        return first_per_key(read_or_empty(spark, self.skipped_path, SKIPPED_SCHEMA), "_id", ["partition_id", "offset_id"]).join(
             self.orders(spark).select("_id"), "_id", "left_anti"
         )
 
@@ -445,7 +459,7 @@ class OrderLake:
         nowhere = [F.lit(None).cast("int").alias("old_year"), F.lit(None).cast("double").alias("old_total")]
         before = [F.lit(-1).cast("int"), F.lit(-1).cast("long")]
         ids = self.orders(spark).select("_id", *[F.coalesce(c, b).alias(c) for c, b in zip(POSITION, before, strict=True)], F.col("year").alias("old_year"), F.col("total_price").alias("old_total"))
-        ids = ids.unionAll(_read_or_empty(spark, self.skipped_path, SKIPPED_SCHEMA).select("_id", "partition_id", "offset_id", *nowhere))
+        ids = ids.unionAll(read_or_empty(spark, self.skipped_path, SKIPPED_SCHEMA).select("_id", "partition_id", "offset_id", *nowhere))
         if self.known_orders is not None:
             ids = ids.unionAll(self.known_orders.select("_id", *before, *nowhere))
         return ids
@@ -497,7 +511,7 @@ def orders_batch_to_lake(batch: DataFrame, batch_id: int, lake: OrderLake, strea
 
 
 def lake_changes(spark: SparkSession, lake: OrderLake) -> DataFrame:
-    return _read_or_empty(spark, lake.changes_path, CHANGES_SCHEMA)
+    return read_or_empty(spark, lake.changes_path, CHANGES_SCHEMA)
 
 
 def start_orders_to_lake(
@@ -537,7 +551,7 @@ def merge_totals(batch: DataFrame, batch_id: int, totals_path: str) -> None:
     latest totals.
     """
     spark = adaptive_batch(batch).sparkSession
-    log = _read_or_empty(spark, totals_path, TOTALS_LOG_SCHEMA)
+    log = read_or_empty(spark, totals_path, TOTALS_LOG_SCHEMA)
     if log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return
     previous = log.filter(F.col("batch_id") < batch_id)
@@ -579,6 +593,6 @@ def start_revenue_by_year(
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The running totals as last published (those of the latest batch)."""
-    log = _read_or_empty(spark, totals_path, TOTALS_LOG_SCHEMA)
+    log = read_or_empty(spark, totals_path, TOTALS_LOG_SCHEMA)
     latest = log.agg(F.max("batch_id").alias("batch_id"))
     return log.join(latest, "batch_id").where("n_orders > 0").select(*TOTALS_SCHEMA.fieldNames())

@@ -40,6 +40,27 @@ def test_lowest_position_lands_whatever_the_batches(spark, per_trigger):
         assert sorted((r._id, r.category_name) for r in table.collect()) == [("a", "y"), ("b", "stays")]
 
 
+def test_batches_of_a_drained_log_land_together(spark):
+    """Made-up messages, one for each batch; nobody waits for the first run's end, so the next start lands what it received."""
+    source = ingest.LogSource(_log(spark, [_message(0, i, f'{{"_id": "{i}"}}') for i in range(4)] + [_message(0, 4, "{")]), max_per_trigger=1)
+    store, checkpoint = ingest.LandingStore(scratch_path(spark, "landing"), buckets=1), scratch_path(spark, "checkpoint")
+    ingest.start_landing(spark, source, store, checkpoint).query.awaitTermination()
+    assert store.records(spark, "categories").count() == 0
+    ingest.start_landing(spark, source, store, checkpoint).awaitTermination()
+    landed = store.records(spark, "categories").collect()
+    assert sorted((r._id, r._offset_id) for r in landed) == [(str(i), i) for i in range(4)] and len({r._landed_at for r in landed}) == 1
+    summary = ingest.batch_summary(spark, store).collect()
+    assert sorted(r.batch_id for r in summary) == list(range(5)) and {r.n_messages for r in summary} == {1} and store.quarantine(spark).count() == 1
+
+    following = ingest.start_landing(spark, source, store, scratch_path(spark, "checkpoint"), available_now=False)
+    try:
+        spark.createDataFrame([_message(0, 9, '{"_id": "late"}')], TOPIC_LOG).coalesce(1).write.mode("append").parquet(source.path)
+        following.processAllAvailable()
+    finally:
+        following.stop()
+    assert store.records(spark, "categories").count() == 5 and store.quarantine(spark).count() == 1
+
+
 def _order(partition, offset, order_id, date, total):
     text = f'{{"_id": "{order_id}", "order_date": "{date}", "quantity": {total}, "total_price": {total}}}'
     return ("orders", partition, offset, b"k", text.encode(), None)
