@@ -13,7 +13,7 @@ every field is taken from it, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,12 +45,17 @@ def parse_message(value: Column) -> Column:
     return F.when(F.coalesce(complete, F.lit(False)), first)
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a field name; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def classify(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``doc`` (the parsed object), ``doc_id`` and ``reason`` (NULL for good messages).
 
     An object may repeat a field name; the last value counts.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_fields(df.sparkSession)
     value = F.col(value_col)
     doc = parse_message(value)
     id_var = F.variant_get(doc, "$._id", "variant")

@@ -18,8 +18,9 @@ micro-batch is handled in ``foreachBatch``:
 Every table therefore holds one row per id, from the lowest position, however
 the log is cut into batches.
 
-While the landing stream drains a log, its micro-batches only write down what
-they received, and many of them land together (see ``backlog``).
+While a stream drains a log, its micro-batches only write down what they
+received, and many of them are taken into the landing tables or the order lake
+together (see ``backlog``).
 
 Batches are bounded with ``maxFilesPerTrigger`` (files) or
 ``maxOffsetsPerTrigger`` (brokers).  ``trigger(availableNow=True)`` drains the
@@ -30,7 +31,7 @@ behind.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -40,7 +41,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato import config as C
-from mercato.functions.messages import classify, decode_fields, parse_message
+from mercato.functions.messages import allow_repeated_fields, classify, decode_fields, parse_message
 from mercato.functions.timeparse import parse_timestamp
 from mercato.operators.cleaning import first_per_key
 from mercato.schemas import ORDERS, TOPIC_LOG, TOPIC_OF_TABLE, TOPIC_SCHEMAS, TOPICS
@@ -60,7 +61,9 @@ BATCH_SCHEMA = T.StructType(
 
 RECEIVED_SCHEMA = "topic string, partition_id int, offset_id bigint, doc_id string, reason string, msg_value binary, _batch_id bigint"
 
-# How many micro-batches land together while a log is drained.
+ORDERS_RECEIVED_SCHEMA = f"{RECEIVED_SCHEMA}, stream string"
+
+# How many micro-batches are taken on together while a log is drained.
 BATCHES_TOGETHER = 64
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -277,18 +280,13 @@ def first_good_messages(classified: DataFrame, more: Sequence[str] = ()) -> Data
 
 def decode_records(messages: DataFrame, topic: str, more: Sequence[str] = ()) -> DataFrame:
     """Messages of one topic decoded into that topic's schema, keeping their position and the columns ``more``."""
+    allow_repeated_fields(messages.sparkSession)
     doc = parse_message(F.col("msg_value"))
     return messages.filter(F.col("topic") == topic).select(
         *decode_fields(doc, TOPIC_SCHEMAS[topic]), *POSITION, *more
     )
 
 
-def first_good_records(batch: DataFrame, topic: str) -> DataFrame:
-    """Per ``_id``, the decoded good message of ``topic`` with the lowest position in ``batch``."""
-    first = first_good_messages(classify_batch(batch.filter(F.col("topic") == topic)))
-    return decode_records(first, topic)
-
-
 def receive_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     """The classified messages of one micro-batch, in ``RECEIVED_SCHEMA``."""
     return classify_batch(adaptive_batch(batch)).withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
@@ -333,6 +331,21 @@ def land_messages(received: DataFrame, store: LandingStore) -> None:
         first.unpersist()
 
 
+def _start(
+    spark: SparkSession, log: DataFrame, received: Callable[[DataFrame, int], DataFrame], backlog: Backlog, checkpoint: str, together: int | None
+) -> StreamingQuery | DrainingQuery:
+    """Follow ``log``; or drain it, with ``together`` micro-batches taken on at a time."""
+    backlog.resume(spark)
+
+    def receive(batch: DataFrame, batch_id: int) -> None:
+        backlog.add(received(batch, batch_id))
+        if len(backlog.waiting) >= (together or 1):
+            backlog.take_on(batch.sparkSession)
+
+    writer = log.writeStream.foreachBatch(receive).option("checkpointLocation", checkpoint)
+    return DrainingQuery(writer.trigger(availableNow=True).start(), backlog, spark) if together else writer.start()
+
+
 def start_landing(
     spark: SparkSession,
     source: LogSource,
@@ -347,15 +360,7 @@ def start_landing(
     """
     store.prepare(spark)
     backlog = Backlog(store.received_path, RECEIVED_SCHEMA, lambda messages: land_messages(messages, store))
-    backlog.resume(spark)
-
-    def receive(batch: DataFrame, batch_id: int) -> None:
-        backlog.add(receive_batch(batch, batch_id))
-        if len(backlog.waiting) >= (BATCHES_TOGETHER if available_now else 1):
-            backlog.take_on(batch.sparkSession)
-
-    writer = source.read(spark).writeStream.foreachBatch(receive).option("checkpointLocation", checkpoint)
-    return DrainingQuery(writer.trigger(availableNow=True).start(), backlog, spark) if available_now else writer.start()
+    return _start(spark, source.read(spark), receive_batch, backlog, checkpoint, BATCHES_TOGETHER if available_now else None)
 
 
 def landed_records(spark: SparkSession, store: LandingStore) -> DataFrame:
@@ -435,6 +440,10 @@ class OrderLake:
     def changes_path(self) -> str:
         return f"{self.root.rstrip('/')}/_changes"
 
+    @property
+    def received_path(self) -> str:
+        return f"{self.root.rstrip('/')}/_received"
+
     @property
     def journal(self) -> str:
         return f"{self.root.rstrip('/')}/_replaced"
@@ -465,14 +474,18 @@ class OrderLake:
         return ids
 
 
-def orders_batch_to_lake(batch: DataFrame, batch_id: int, lake: OrderLake, stream: str = "") -> None:
-    """Put the batch's new orders into the lake by year; count the ones that cannot go in.
+def orders_to_lake(received: DataFrame, lake: OrderLake) -> None:
+    """Put the new orders of one or more micro-batches into the lake by year; count the ones that cannot go in.
 
     An order whose message has a lower position than the one taken before replaces it, in whichever year that was.
-    ``stream`` names the stream that the batch belongs to, since every stream numbers its own.
+    ``received`` is in ``ORDERS_RECEIVED_SCHEMA``; ``stream`` names the stream of a batch, since each numbers its own.
     """
-    spark = batch.sparkSession
-    first = first_good_records(adaptive_batch(batch), "orders").persist()
+    spark = received.sparkSession
+    batch = F.struct("stream", "_batch_id")
+    start, end = received.agg(F.min(batch), F.max(batch)).first()
+    if start is None:
+        return
+    first = decode_records(first_good_messages(received), "orders").persist()
     taken = lake.taken(spark).join(first.select("_id"), "_id", "left_semi").groupBy("_id").agg(
         F.min(F.struct(*POSITION)).alias("_taken"), F.max("old_year").alias("old_year"), F.max("old_total").alias("old_total")
     )
@@ -487,8 +500,8 @@ def orders_batch_to_lake(batch: DataFrame, batch_id: int, lake: OrderLake, strea
         columns = LAKE_ORDER_SCHEMA.fieldNames()
         # At most one row for each pair of years.
         found = new.groupBy("in_range", F.when(F.col("in_range"), F.col("year")).alias("year"), "old_year").count().collect()
-        batch_name = f"{stream}#{batch_id}"
-        # What is written first counts: a batch that is replayed finds its orders taken, and its changes noted.
+        batch_name = f"{start.stream}#{start._batch_id} to {end.stream}#{end._batch_id}"
+        # What is written first counts: when the same batches are taken on again, this finds its orders taken, and its changes noted.
         if not lake_changes(spark, lake).where(F.col("batch") == batch_name).take(1):
             come = new.where("in_range").select("year", F.lit(1).alias("n"), F.coalesce("total_price", F.lit(0.0)).alias("t"))
             go = new.where("old_year IS NOT NULL").select("old_year", F.lit(-1), -F.coalesce("old_total", F.lit(0.0)))
@@ -515,17 +528,20 @@ def lake_changes(spark: SparkSession, lake: OrderLake) -> DataFrame:
 
 
 def start_orders_to_lake(
-    spark: SparkSession, source: LogSource, lake: OrderLake, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Continuously append newly arrived orders into the year-partitioned lake, each order once."""
+    spark: SparkSession, source: LogSource, lake: OrderLake, checkpoint: str, available_now: bool = True, together: int = 1
+) -> StreamingQuery | DrainingQuery:
+    """Continuously append newly arrived orders into the year-partitioned lake, each order once.
+
+    Each batch is looked up in the whole lake.  So a long log is drained faster with ``together`` micro-batches taken on at
+    a time, and the rest when its end is awaited.
+    """
     lake.prepare(spark)
-    writer = (
-        source.read(spark)
-        .writeStream.foreachBatch(lambda df, bid: orders_batch_to_lake(df, bid, lake, checkpoint))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    backlog = Backlog(lake.received_path, ORDERS_RECEIVED_SCHEMA, lambda orders: orders_to_lake(orders, lake))
+
+    def received(batch: DataFrame, batch_id: int) -> DataFrame:
+        return receive_batch(batch.where("topic = 'orders'"), batch_id).withColumn("stream", F.lit(checkpoint))
+
+    return _start(spark, source.read(spark), received, backlog, checkpoint, together if available_now else None)
 
 
 # -- running totals ------------------------------------------------------------

@@ -83,6 +83,20 @@ def test_orders_sent_again_with_other_values(spark, per_trigger):
         assert sorted(tuple(r) for r in ingest.read_totals(spark, totals).collect()) == [(2020, 2, 4.0), (2021, 1, 2.0), (2022, 1, 5.0)]
 
 
+def test_orders_of_a_drained_log_are_taken_together(spark):
+    """Made-up orders, one for each batch; nobody waits for the first run's end, so the next start takes what it received."""
+    rows = [_order(0, i, f"o{i}", f"{2020 + i % 2}-05-05 00:00:00", i) for i in range(4)] + [_order(0, 4, "o0", "soon", 1), _message(0, 5, '{"_id": "x"}')]
+    rows.append(("orders", 0, 6, b"k", b'{"_id": "twice", "order_date": "soon", "order_date": "2022-01-01 00:00:00"}', None))
+    lake, checkpoint = ingest.OrderLake(scratch_path(spark, "lake")), scratch_path(spark, "checkpoint")
+    source = ingest.LogSource(_log(spark, rows), max_per_trigger=1)
+    ingest.start_orders_to_lake(spark, source, lake, checkpoint, together=64).query.awaitTermination()
+    assert lake.orders(spark).count() == 0
+    for _ in range(2):
+        ingest.start_orders_to_lake(spark, source, lake, checkpoint, together=64).awaitTermination()
+        assert sorted((r._id, r.year) for r in lake.orders(spark).collect()) == [("o0", 2020), ("o1", 2021), ("o2", 2020), ("o3", 2021), ("twice", 2022)]
+        assert ingest.lake_changes(spark, lake).select("batch").distinct().count() == 1 and lake.skipped(spark).count() == 0
+
+
 def test_a_replacement_that_stopped_is_finished(spark, monkeypatch):
     path, journal = scratch_path(spark, "table"), scratch_path(spark, "journal")
     spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "a int, p int").write.partitionBy("p").parquet(path)
