@@ -23,8 +23,8 @@ from mercato.llm.tables import written
 #: Bytes of the longest context (at most 6), text in a block and of that scored at once, and what is added to every word's count in the word model.
 ORDER = 5
 BLOCK_BYTES = 48 << 20
-SCORED_BYTES = 1 << 20
-_LISTED_KEYS = 1 << 20
+SCORED_BYTES = 1 << 18
+_LISTED_KEYS = 1 << 18
 ADDED = 0.1
 
 #: The symbol after a text, and what stands before it: a byte that UTF-8 never has.
@@ -165,6 +165,7 @@ def score_documents(docs: DataFrame, learn_from: Column, order: int = ORDER) ->
     )
 
     def count(block: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the block before this one took
         learn, words, found = block.column("learn").to_numpy().astype(float), _Counts(), _Counts()
         for at, hashes, rows, keys, begins in _parts(block.column("text"), order, SCORED_BYTES):
             words.add(hashes, np.repeat(learn[at], np.diff(rows)))
@@ -191,6 +192,7 @@ def score_documents(docs: DataFrame, learn_from: Column, order: int = ORDER) ->
         return np.log10((n + ADDED) / (total + ADDED * (kinds + 1)))
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         word, keys, value = (known.column(c).to_numpy() for c in ("word", "key", "value"))
         by_key, places = np.argsort(keys), {}
         for w in (True, False):
