@@ -7,8 +7,8 @@ every row into one task, so instead:
 1. range-partition the rows by natural key and sort each partition;
 2. tag each row with ``monotonically_increasing_id()``, whose upper bits are
    the partition index and lower 33 bits the position inside the partition;
-3. checkpoint the tagged rows to the session's reliable checkpoint folder,
-   because range bounds are sampled and must not change between the two uses
+3. write the tagged rows to a table under the session's checkpoint folder,
+   compressed and by column, because range bounds are sampled and must not change between the two uses
    below, and so a lost executor cannot renumber anything;
 4. count rows per partition (one row per partition), turn the counts into
    running offsets, and broadcast that small table back.
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.config import checkpoint_root
+from mercato.sources.tables import written_once
 
 _POSITION_BITS = 33
 
@@ -42,16 +42,10 @@ def assign_dense_keys(
     partition, so this costs no extra shuffle.
     """
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    spark = df.sparkSession
-    checkpoint_root(spark)
     ranged = df.repartitionByRange(F.col(natural_key))
     if distinct:
         ranged = ranged.dropDuplicates([natural_key])
-    tagged = (
-        ranged.sortWithinPartitions(natural_key)
-        .withColumn("_row_tag", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    tagged = written_once(ranged.sortWithinPartitions(natural_key).withColumn("_row_tag", F.monotonically_increasing_id()), "keyed")
     part = F.shiftright(F.col("_row_tag"), _POSITION_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -44,6 +44,11 @@ def test_dense_keys_drop_copies(spark):
     assert got == [(1, "a", 2), (2, "b", 1), (3, "c", 3)]
 
 
+def test_rows_being_keyed_are_kept_by_column(spark):
+    keyed = assign_dense_keys(spark.range(9).selectExpr("CAST(id AS string) AS k"), "k", "key")
+    assert keyed.inputFiles() and all(f.endswith(".parquet") for f in keyed.inputFiles())
+
+
 def test_new_keys_continue_after_existing(spark):
     existing = spark.createDataFrame([("b", 1), ("d", 2)], "k string, key int")
     candidates = spark.createDataFrame([("a",), ("b",), ("c",), ("e",)], "k string")
