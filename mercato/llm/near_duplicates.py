@@ -36,8 +36,9 @@ LEAST_EQUAL = 28
 #: Documents that are compared exhaustively, and how often a larger node branches at most before it is compared in such parts.
 SMALL = 2048
 LEVELS = 6
-#: Candidate pairs that are taken up at once to confirm them.
+#: Candidate pairs of a node that full sets confirm at once; for further ones, shingles are first counted by so many bits.
 PAIRS = 4096
+SHORT_BITS = 20
 
 _RNG = np.random.default_rng(4)
 _MASKS = _RNG.integers(0, 1 << 32, TOKENS, dtype=np.uint32)
@@ -231,11 +232,15 @@ def _near_pairs(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _links(group: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
-    """Similar pairs that connect a node's documents; pairs that are connected already need no look."""
+    """Similar pairs that connect a node's documents; pairs that are connected already need no look.
+
+    The most similar candidates join most documents.  If many are left, a table of short hashes first counts what a document
+    has in common with all others at once.  It never counts too little, so full sets need to confirm few pairs.
+    """
     a, b = _near_pairs(group)
     top, column = np.arange(len(group)), group.column("hashes")
-    for at in range(0, len(a), PAIRS):
-        some_a, some_b = a[at : at + PAIRS], b[at : at + PAIRS]
+
+    def joined(some_a: np.ndarray, some_b: np.ndarray) -> Iterator[tuple[int, int]]:
         apart = top[some_a] != top[some_b]
         for i, j in zip(some_a[apart].tolist(), some_b[apart].tolist(), strict=True):
             if top[i] != top[j]:
@@ -245,6 +250,28 @@ def _links(group: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
                     top[top == top[j]] = top[i]
                     yield i, j
 
+    yield from joined(a[:PAIRS], b[:PAIRS])
+    a, b = a[PAIRS:], b[PAIRS:]
+    apart = top[a] != top[b]
+    if not apart.any():
+        return
+    a, b = a[apart], b[apart]
+    order = np.argsort(a, kind="stable")
+    rows, firsts = np.unique(a[order], return_index=True)
+    short = [(np.frombuffer(x.as_buffer(), np.uint64) >> np.uint64(64 - SHORT_BITS)).astype(np.int32) for x in column]
+    sizes = np.array([len(x) for x in short])
+    starts, short = np.cumsum(sizes) - sizes, np.concatenate(short)
+    table = np.zeros(1 << SHORT_BITS, np.bool_)
+    for i, others in zip(rows.tolist(), np.split(b[order], firsts[1:]), strict=True):
+        others = others[top[others] != top[i]]
+        if len(others):
+            own, after = short[starts[i] : starts[i] + sizes[i]], starts[i + 1]
+            table[own] = True
+            common = np.add.reduceat(table[short[after:]], starts[i + 1 :] - after, dtype=np.int64)[others - i - 1]
+            table[own] = False
+            others = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
+            yield from joined(np.full(len(others), i), others)
+
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Every document with its group of near duplicates.
