@@ -57,10 +57,10 @@ def classify(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """
     allow_repeated_fields(df.sparkSession)
     value = F.col(value_col)
-    doc = parse_message(value)
-    id_var = F.variant_get(doc, "$._id", "variant")
+    # Taken from the column, not from the expression again, so that each message is parsed once.
+    id_var = F.variant_get(F.col("doc"), "$._id", "variant")
     id_is_text = F.coalesce(_kind(id_var) == "STRING", F.lit(False))
-    out = df.withColumn("doc", doc).withColumn(
+    out = df.withColumn("doc", parse_message(value)).withColumn(
         "doc_id", F.when(id_is_text, F.variant_get(F.col("doc"), "$._id", "string"))
     )
     reason = (

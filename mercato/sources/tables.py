@@ -35,7 +35,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if is_missing(error):
-            return spark.createDataFrame([], schema)
+            # Known to be empty while a query is planned, so that joins and unions with it take no job.
+            return spark.createDataFrame([], schema).limit(0)
         raise
 
 

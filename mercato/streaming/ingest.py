@@ -281,10 +281,8 @@ def first_good_messages(classified: DataFrame, more: Sequence[str] = ()) -> Data
 def decode_records(messages: DataFrame, topic: str, more: Sequence[str] = ()) -> DataFrame:
     """Messages of one topic decoded into that topic's schema, keeping their position and the columns ``more``."""
     allow_repeated_fields(messages.sparkSession)
-    doc = parse_message(F.col("msg_value"))
-    return messages.filter(F.col("topic") == topic).select(
-        *decode_fields(doc, TOPIC_SCHEMAS[topic]), *POSITION, *more
-    )
+    parsed = messages.filter(F.col("topic") == topic).withColumn("doc", parse_message(F.col("msg_value")))
+    return parsed.select(*decode_fields(F.col("doc"), TOPIC_SCHEMAS[topic]), *POSITION, *more)
 
 
 def receive_batch(batch: DataFrame, batch_id: int) -> DataFrame:
